@@ -7,19 +7,31 @@ unless the caller passes an explicit location.
 
 from __future__ import annotations
 
+import json
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder configured for checkpoints (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required.  A ``local`` master runs every task
+    in one JVM on one machine, so when nothing is configured there a fresh
+    folder is created and set as the session's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyboard-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -47,6 +59,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small file; used as a commit marker."""
     fs, p = _fs(spark, path)
@@ -75,43 +94,104 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 class SnapshotTable:
     """A Parquet table replaced atomically by writing numbered versions.
 
-    Version ``n`` lives in ``<path>/v=<n>`` and counts only once Spark's commit
-    wrote its ``_SUCCESS`` file.  A run that dies half-way leaves an uncommitted
-    folder that readers ignore and the next write replaces, so a rerun after a
-    stop gives the same table and readers never see a half-written one.
+    Version ``n`` lives in ``<path>/v=<n>.<token>`` and counts only once its
+    data is committed and its ``_schema.json`` marker, written last, exists.
+    Nothing is ever overwritten or deleted: a run that dies half-way leaves an
+    uncommitted folder that readers ignore, so readers never see a half-written
+    table and a rerun gives the same table.
     """
 
-    _VERSION = re.compile(r"^v=(\d+)$")
+    _VERSION = re.compile(r"^v=(\d+)\.[0-9a-f]+$")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/v={n:010d}"
-
-    def versions(self) -> list[int]:
-        found = []
+    def _dirs(self) -> list[tuple[int, str]]:
+        out = []
         for name in list_dirs(self.spark, self.path):
             m = self._VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+            if m:
+                out.append((int(m.group(1)), f"{self.path}/{name}"))
+        return out
+
+    def committed(self) -> list[tuple[int, str]]:
+        return sorted((n, d) for n, d in self._dirs() if path_exists(self.spark, f"{d}/_schema.json"))
 
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        c = self.committed()
+        return c[-1][0] if c else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
+        c = self.committed()
+        if version is not None:
+            c = [x for x in c if x[0] == version]
+        if not c:
             return None
-        return self.spark.read.parquet(self._version_path(v))
-
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        n = (self.latest() or 0) + 1
-        writer = df.write.mode("overwrite")
+        path = c[-1][1]
+        schema = T.StructType.fromJson(json.loads(read_marker(self.spark, f"{path}/_schema.json")))
+        # An explicit schema keeps partition columns at their written type.
+        return self.spark.read.schema(schema).parquet(path)
+
+    def write(self, df: DataFrame, partition_by: list[str] | None = None, version: int | None = None) -> DataFrame:
+        """Write ``df`` as version ``version`` (default: one past any seen)."""
+        n = version if version is not None else max([v for v, _ in self._dirs()], default=0) + 1
+        path = f"{self.path}/v={n:010d}.{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._version_path(n))
-        return self.spark.read.parquet(self._version_path(n))
+        writer.parquet(path)
+        write_marker(self.spark, f"{path}/_schema.json", df.schema.json())
+        return self.read(n).select(*df.columns)
+
+
+class KeyedTable:
+    """A table whose rows are grouped by one key, each key's rows replaceable
+    atomically without rewriting the others.
+
+    ``replace`` writes the new rows of some keys into a fresh folder
+    (partitioned by key), then commits a new manifest that maps every key to
+    the folder holding its current rows.  The manifest is one small file per
+    commit; readers take the newest one, so a replacement is all-or-nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _manifests(self) -> list[int]:
+        return sorted(int(n[2:-5]) for n in list_files(self.spark, f"{self.path}/_manifests")
+                      if n.startswith("m=") and n.endswith(".json"))
+
+    def manifest(self) -> dict:
+        found = self._manifests()
+        if not found:
+            return {"keys": {}, "schema": None, "applied": {}}
+        return json.loads(read_marker(self.spark, f"{self.path}/_manifests/m={found[-1]:010d}.json"))
+
+    def replace(self, df: DataFrame, keys: list[str], applied: dict | None = None) -> None:
+        """Make ``df`` the rows of ``keys`` (a key without rows is removed)."""
+        run = f"{self.path}/runs/{uuid.uuid4().hex}"
+        df.withColumn("_k", df[self.key].cast("string")).write.partitionBy("_k").parquet(run)
+        present = {n[3:] for n in list_dirs(self.spark, run) if n.startswith("_k=")}
+        m = self.manifest()
+        for k in keys:
+            if str(k) in present:
+                m["keys"][str(k)] = f"{run}/_k={k}"
+            else:
+                m["keys"].pop(str(k), None)
+        m["schema"] = df.schema.json()
+        m["applied"] = {**m.get("applied", {}), **(applied or {})}
+        n = (self._manifests() or [0])[-1] + 1
+        write_marker(self.spark, f"{self.path}/_manifests/m={n:010d}.json", json.dumps(m))
+
+    def read(self) -> DataFrame | None:
+        m = self.manifest()
+        if m["schema"] is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        paths = sorted(m["keys"].values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
