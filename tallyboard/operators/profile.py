@@ -183,24 +183,17 @@ def missing_by_column(df: DataFrame, source: str, threshold: float = 30) -> Data
 
 
 def board_quality_flags(df: DataFrame, source: str, threshold: float = 10) -> DataFrame:
-    """Missing-cell share and a flag for the whole table and for each board.
-
-    One ``rollup`` over board_id yields per-board rows and the whole-table row
-    from the same partial aggregation.
-    """
+    """Missing-cell share and a flag for the whole table (board_id null) and
+    for each board.  The whole-table row exists even for an empty table."""
     cols = profiled_columns(df)
     missing = sum((F.col(f"z{i}") for i in range(len(cols))), F.lit(0)) if cols else F.lit(0)
-    per = df.rollup("board_id").agg(F.count("*").alias("n_rows"), F.grouping_id().alias("_g"), *_null_counts(df, cols))
+    per = df.groupBy("board_id").agg(F.count("*").alias("n_rows"), *_null_counts(df, cols))
     n_cells = F.col("n_rows") * F.lit(len(cols))
-    out = per.select(
-        F.lit(source).alias("source"),
-        F.when(F.col("_g") == 0, F.col("board_id")).alias("board_id"),
-        F.col("n_rows"),
+    boards = per.select(
+        F.lit(source).alias("source"), F.col("board_id").cast("bigint"), F.col("n_rows"),
         F.when(n_cells > 0, missing * 100.0 / n_cells).alias("missing_pct"),
-    )
-    flag = (F.when(F.col("n_rows") == 0, "no data")
-            .when(F.col("missing_pct") > threshold, "missing").otherwise("ok"))
-    return out.withColumn("flag", flag)
+    ).withColumn("flag", F.when(F.col("missing_pct") > threshold, "missing").otherwise("ok"))
+    return whole_table_quality(df, source, threshold).unionByName(boards)
 
 
 def whole_table_quality(df: DataFrame, source: str, threshold: float = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyboard.functions.money import parse_money
 from tallyboard.functions.sectors import normalize_sector
 from tallyboard.functions.text import strip_ws
 from tallyboard.operators.metrics import hide_blank
-from tallyboard.plans.prepared import table_path
+from tallyboard.plans.prepared import parsed_pages, table_path
 from tallyboard.sources import pages as P
 from tallyboard.sources.exports import EXPORT_KEYS
 from tallyboard.sources.storage import SnapshotTable, checkpoint_root, job_dir
@@ -27,7 +27,7 @@ CELL_COLUMNS = ["board_id", "fetch_id", "page_no", "position", "item_id", "item_
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.parse_pages(spark.read.parquet(table_path(data_dir, "board_pages")))
+    return parsed_pages(spark, data_dir)
 
 
 def newest_read_cells(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -240,7 +240,8 @@ def page_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.min_by(F.struct("board_id", "request"), F.col("page_no")).alias("_first"),
     )
-    pp = P.distinct_pages(P.parse_pages(raw))
+    parsed = _parsed(spark, data_dir)
+    pp = P.distinct_pages(parsed)
     flags = pp.groupBy("fetch_id").agg(
         F.count("*").alias("n_pages"),
         F.count_if("unparsable").alias("n_unparsable"),
@@ -248,7 +249,7 @@ def page_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("request").isin(*P.ITEM_REQUESTS) & ~F.col("unparsable") & (F.col("n_errors") == 0)
                    & F.col("items").isNull()).alias("n_no_items"),
     )
-    SnapshotTable(spark, job_dir(spark, "quarantine/bad_pages")).write(P.bad_pages(P.parse_pages(raw)))
+    SnapshotTable(spark, job_dir(spark, "quarantine/bad_pages")).write(P.bad_pages(parsed))
     return per_row.join(flags, "fetch_id").select(
         "fetch_id", F.col("_first.board_id").alias("board_id"), F.col("_first.request").alias("request"),
         "first_fetched_at", F.col("n_rows").cast("bigint"), F.col("n_pages").cast("bigint"),

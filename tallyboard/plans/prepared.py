@@ -77,3 +77,29 @@ def prepare(spark: SparkSession, data_dir: str, layout: str) -> PreparedBoard:
     prepared = PreparedBoard(layout, raw, current, classes, spark.read.parquet(clean_path), clean_path)
     _CACHE[key] = prepared
     return prepared
+
+
+_PAGES: dict[tuple, DataFrame] = {}
+
+
+def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages with bodies parsed once per input snapshot.
+
+    The parsed form (response without item arrays, the item array, flags) is
+    written to the work folder; every page job reads it instead of parsing
+    JSON again.
+    """
+    from pyspark.sql import functions as F
+
+    from tallyboard.sources import pages as P
+
+    path = table_path(data_dir, "board_pages")
+    key = (spark.sparkContext.applicationId, path, fingerprint(spark, path))
+    hit = _PAGES.get(key)
+    if hit is not None:
+        return hit
+    out = job_dir(spark, "parsed_pages")
+    parsed = P.parse_pages(spark.read.parquet(path)).withColumn("r", P.slim_response(F.col("r")))
+    parsed.write.parquet(out)
+    _PAGES[key] = spark.read.parquet(out)
+    return _PAGES[key]

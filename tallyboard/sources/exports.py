@@ -39,12 +39,35 @@ def check_export_columns(df: DataFrame, required: list[str], name: str = "export
     return df
 
 
+def export_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files of an export path (the path itself for one file)."""
+    from tallyboard.sources.storage import _fs
+
+    fs, p = _fs(spark, path)
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    found, it = [], fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+            found.append(st.getPath().toString())
+    return sorted(found)
+
+
 def read_export(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read a board export (Parquet) and check it against its layout."""
+    """Read a board export (Parquet), rejecting files that lack a column.
+
+    Each file's footer schema is checked (metadata only); files missing a
+    required column are left out, and the export fails if none remain.
+    """
     required = EXPORT_LAYOUTS[layout]
-    df = spark.read.parquet(path)
-    check_export_columns(df, required, path)
-    return df.select(*required)
+    files = export_files(spark, path)
+    good = [f for f in files if set(required) <= set(spark.read.parquet(f).columns)]
+    if not good:
+        raise ExportSchemaError(f"{path}: no export file has all of {', '.join(required)}")
+    df = spark.read.parquet(*good) if len(good) < len(files) else spark.read.parquet(path)
+    return check_export_columns(df, required, path).select(*required)
 
 
 def newest_per_item(exports: DataFrame, key: str = "item_id", order: str = "exported_at") -> DataFrame:
