@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,27 +43,25 @@ def export_stream(spark: SparkSession, folder: str, layout: str, files_per_batch
     )
 
 
-def _newest(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    """The row with the greatest export time among this batch's rows of a key."""
+def _newest(pdfs: Iterator[pd.DataFrame]) -> tuple[int, pd.DataFrame, int] | None:
+    """(version, frame, row) of the row with the greatest export time among
+    this batch's rows of one key.  Plain numpy: this runs once per key."""
     best = None
     for pdf in pdfs:
         if len(pdf) == 0:
             continue
-        row = pdf.loc[[pdf["exported_at"].astype("int64").idxmax()]]
-        if best is None or row["exported_at"].astype("int64").iloc[0] > best["exported_at"].astype("int64").iloc[0]:
-            best = row
+        v = pdf["exported_at"].to_numpy().astype("datetime64[ns]").astype("int64")
+        i = int(v.argmax())
+        if best is None or v[i] > best[0]:
+            best = (int(v[i]), pdf, i)
     return best
 
 
-def _version(row: pd.DataFrame) -> int:
-    return int(row["exported_at"].astype("int64").iloc[0])
-
-
 def _newer_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = _newest(pdfs)
-    if best is not None and (not state.exists or _version(best) > state.get[0]):
-        state.update((_version(best),))
-        yield best
+    if best is not None and (not state.exists or best[0] > state.get[0]):
+        state.update((best[0],))
+        yield best[1].iloc[[best[2]]]
 
 
 def stream_current(spark: SparkSession, folder: str, layout: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -91,40 +90,35 @@ def current_from_changes(spark: SparkSession, out_dir: str) -> DataFrame:
 def _label_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Retract the old version's label and count the new one."""
     best = _newest(pdfs)
-    out = {"label": [], "delta": []}
-    if best is not None and (not state.exists or _version(best) > state.get[0]):
-        if state.exists:
-            out["label"].append(state.get[1])
-            out["delta"].append(-1)
-        label = best["label"].iloc[0]
-        label = None if pd.isna(label) else str(label)
-        out["label"].append(label)
-        out["delta"].append(1)
-        state.update((_version(best), label))
-    yield pd.DataFrame(out).astype({"delta": "int64"})
+    if best is None or (state.exists and best[0] <= state.get[0]):
+        return
+    label = best[1]["label"].iat[best[2]]
+    label = None if label is None or label != label else str(label)
+    labels, deltas = ([state.get[1], label], [-1, 1]) if state.exists else ([label], [1])
+    state.update((best[0], label))
+    yield pd.DataFrame({"label": labels, "delta": np.array(deltas, dtype="int64")})
 
 
 def _value_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Retract the old version's sector and value, add the new ones."""
     best = _newest(pdfs)
-    out = {"sector": [], "d_deals": [], "d_valued": [], "d_value": []}
-    if best is not None and (not state.exists or _version(best) > state.get[0]):
-        if state.exists:
-            _, sector, value = state.get
-            out["sector"].append(sector)
-            out["d_deals"].append(-1)
-            out["d_valued"].append(0 if value is None else -1)
-            out["d_value"].append(None if value is None else -Decimal(value))
-        sector = best["sector"].iloc[0]
-        sector = None if pd.isna(sector) else str(sector)
-        value = best["value"].iloc[0]
-        value = None if value is None or (isinstance(value, float) and pd.isna(value)) else Decimal(value)
-        out["sector"].append(sector)
-        out["d_deals"].append(1)
-        out["d_valued"].append(0 if value is None else 1)
-        out["d_value"].append(value)
-        state.update((_version(best), sector, None if value is None else str(value)))
-    yield pd.DataFrame(out).astype({"d_deals": "int64", "d_valued": "int64"})
+    if best is None or (state.exists and best[0] <= state.get[0]):
+        return
+    frame, i = best[1], best[2]
+    sector = frame["sector"].iat[i]
+    sector = None if sector is None or sector != sector else str(sector)
+    value = frame["value"].iat[i]
+    value = None if value is None or value != value else Decimal(value)
+    sectors, d_deals, d_valued, d_value = [sector], [1], [0 if value is None else 1], [value]
+    if state.exists:
+        _, old_sector, old_value = state.get
+        sectors.insert(0, old_sector)
+        d_deals.insert(0, -1)
+        d_valued.insert(0, 0 if old_value is None else -1)
+        d_value.insert(0, None if old_value is None else -Decimal(old_value))
+    state.update((best[0], sector, None if value is None else str(value)))
+    yield pd.DataFrame({"sector": sectors, "d_deals": np.array(d_deals, dtype="int64"),
+                        "d_valued": np.array(d_valued, dtype="int64"), "d_value": d_value})
 
 
 def _snapshot_sink(spark: SparkSession, path: str):
