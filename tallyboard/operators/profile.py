@@ -132,24 +132,28 @@ def category_breakdown(df: DataFrame, source: str, max_distinct: int = 20, k: in
 def approx_distinct_counts(df: DataFrame, source: str, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """HyperLogLog++ distinct counts per text column, exact for small columns.
 
-    Every column is estimated in one aggregate (fixed-size sketches per task).
-    Columns whose estimate is at most ``exact_below`` are then counted exactly,
-    which is cheap because they have few values, so small cardinalities are
-    never off by a hash collision.
+    Values are unpivoted and grouped by column, so each column carries one
+    fixed-size sketch per task and the shuffle moves one sketch per column and
+    task.  Columns whose estimate is at most ``exact_below`` (a list bounded by
+    the table width, broadcast) are recounted exactly, which is cheap because
+    they have few values, so small cardinalities are never off by a collision.
     """
     cols = text_columns(df)
     spark = df.sparkSession
     if not cols:
         return spark.createDataFrame([], "source string, column string, approx_distinct bigint")
-    est = df.agg(*[F.approx_count_distinct(col_ref(c), rsd).alias(f"a{i}") for i, c in enumerate(cols)]).collect()[0]
-    estimates = {c: est[f"a{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] <= exact_below]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(col_ref(c)).alias(f"e{i}") for i, c in enumerate(small)]).collect()[0]
-        exact = {c: row[f"e{i}"] for i, c in enumerate(small)}
-    rows = [(source, c, int(exact.get(c, estimates[c]))) for c in cols]
-    return spark.createDataFrame(rows, "source string, column string, approx_distinct bigint")
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    long = df.select(*[col_ref(c) for c in cols]).unpivot([], cols, "column", "value").filter(
+        F.col("value").isNotNull())
+    est = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("est"))
+    small = est.filter(F.col("est") <= exact_below).select("column")
+    exact = (long.join(F.broadcast(small), "column", "left_semi")
+             .groupBy("column").agg(F.count_distinct("value").alias("exact")))
+    return (
+        F.broadcast(names).join(est, "column", "left").join(exact, "column", "left")
+        .select(F.lit(source).alias("source"), "column",
+                F.coalesce("exact", "est", F.lit(0)).cast("bigint").alias("approx_distinct"))
+    )
 
 
 def _null_counts(df: DataFrame, cols: list[str]) -> list[Column]:

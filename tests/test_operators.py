@@ -150,3 +150,20 @@ def test_trim_history_keeps_last_twenty_of_long_conversations(spark):
     got = {r["conv_id"]: r["n"] for r in kept.groupBy("conv_id").agg(F.count("*").alias("n")).collect()}
     assert got == {1: 20, 2: 40}
     assert kept.filter("conv_id = 1").agg(F.min("turn")).collect()[0][0] == 23
+
+
+def test_approx_distinct_is_close_and_exact_when_small(spark):
+    df = spark.createDataFrame([(i, str(i % 7), f"v{i}", None) for i in range(3000)],
+                               "item_id bigint, small string, large string, empty string")
+    est = {r["column"]: r["approx_distinct"] for r in profile.approx_distinct_counts(df, "t").collect()}
+    assert est["small"] == 7 and est["empty"] == 0
+    assert abs(est["large"] - 3000) <= 0.05 * 3000
+
+
+def test_approx_quantiles_are_present_values_near_their_rank(spark):
+    d = spark.createDataFrame([(i, "A", Decimal(i)) for i in range(1, 1001)],
+                              "item_id bigint, sector string, deal_value decimal(24,4)")
+    q = metrics.approx_value_quantiles(d).collect()[0]
+    assert q["n_valued"] == 1000
+    for p, v in ((0.25, q["p25"]), (0.5, q["p50"]), (0.75, q["p75"])):
+        assert v == int(v) and abs(v - p * 1000) <= 10
