@@ -1,10 +1,15 @@
 import datetime as dt
+import os
+import tempfile
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tallyboard.operators import clean, history, metrics, profile
 from tallyboard.operators import report as R
+from tallyboard.sources.exports import ExportSchemaError, read_export
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -167,3 +172,13 @@ def test_approx_quantiles_are_present_values_near_their_rank(spark):
     assert q["n_valued"] == 1000
     for p, v in ((0.25, q["p25"]), (0.5, q["p50"]), (0.75, q["p75"])):
         assert v == int(v) and abs(v - p * 1000) <= 10
+
+
+def test_export_files_lacking_a_column_are_rejected(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    full = spark.read.parquet(os.path.join(sf001, "work_order_board.parquet")).limit(5)
+    full.coalesce(1).write.parquet(f"{folder}/good")
+    full.drop("hours").coalesce(1).write.parquet(f"{folder}/bad")
+    assert read_export(spark, folder, "work_orders").count() == 5
+    with pytest.raises(ExportSchemaError):
+        read_export(spark, f"{folder}/bad", "work_orders")

@@ -91,3 +91,29 @@ def test_bad_pages_are_quarantined_with_reasons(spark):
     parsed = P.parse_pages(landed(spark))
     reasons = {(r["fetch_id"], r["page_no"]): r["reason"] for r in P.bad_pages(parsed).collect()}
     assert reasons == {(2, 3): "unparsable", (3, 1): "error"}
+
+
+def landed_dir(spark):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed(spark).coalesce(1).write.parquet(f"{folder}/board_pages.parquet")
+    return folder
+
+
+def test_latest_snapshot_age_and_staleness(spark):
+    folder = landed_dir(spark)
+    as_of = T0 + dt.timedelta(hours=1, seconds=299)
+    rows = {r["board_id"]: r for r in api_jobs.latest_snapshot(spark, folder, as_of=as_of).collect()}
+    assert set(rows) == {"1"}
+    assert rows["1"]["fetch_id"] == 2 and rows["1"]["age_seconds"] == 299 and not rows["1"]["stale"]
+    assert rows["1"]["n_pages"] == 4
+    later = api_jobs.latest_snapshot(spark, folder, as_of=T0 + dt.timedelta(hours=1, seconds=300)).collect()
+    assert later[0]["stale"]
+
+
+def test_page_landing_audit_counts_repeats_and_bad_pages(spark):
+    folder = landed_dir(spark)
+    rows = {r["fetch_id"]: r for r in api_jobs.page_landing_audit(spark, folder).collect()}
+    assert (rows[2]["n_rows"], rows[2]["n_pages"], rows[2]["n_repeats"], rows[2]["n_unparsable"]) == (5, 4, 1, 1)
+    assert rows[3]["n_errors"] == 1 and rows[3]["n_no_items"] == 0
+    assert rows[4]["board_id"] is None and rows[4]["request"] == "boards"
