@@ -6,8 +6,9 @@ least three quarters, so either lacks at most a quarter of the other's shingles.
 1. A document of which more than a quarter of the shingles occur nowhere else
    links to nothing.  One aggregate over the lower part of the hash range finds
    these documents, most of a corpus, without comparing any two.
-2. The others must share one of their least shingle hashes with every partner.
-   Connecting documents over such hashes gives small blocks of candidates.
+2. In any common order of shingles, a document must share one of its first
+   quarter with every partner.  Shingles of passages that many documents hold
+   come last, so connecting documents over the first quarter gives small blocks.
 3. Inside a block, each document is a T-occurrence query against inverted lists
    (DivideSkip): the short lists are merged, and only documents that occur there
    often enough are probed for in the long lists.
@@ -34,6 +35,8 @@ WORDS = 5
 LOWER = 0.375
 #: Documents of a block that meet in one task; larger blocks are searched part against part.
 PART = 4000
+#: Most shingles that can be called frequent; their list goes to every task.
+FREQUENT = 1_000_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -105,6 +108,30 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         edges = scratch.keep(hung.where("a <> b").join(above, "b", "left").select("a", F.coalesce("up", "b").alias("b")).distinct(), f"{name}{turn}")
 
 
+def frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles in over 20 of the sets, or over a millionth of all entries, which at most ``FREQUENT`` shingles can be."""
+    entries = sets.agg(F.sum("n")).first()[0] or 0
+    counts = sets.select(F.explode("low").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"))
+    return np.sort(counts.where(F.col("sets") > max(20, entries // FREQUENT)).select("hash").toArrow().column("hash").to_numpy())
+
+
+def first_quarter(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``hash``: a quarter of each set and one more, by ascending hash with the frequent ones last."""
+    shipped = sets.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = []
+            for own in batch.column("low"):
+                own = own.values.to_numpy()
+                often = np.isin(own, shipped.value, assume_unique=True)
+                firsts.append(np.concatenate([own[~often], own[often]])[:len(own) // 4 + 1])
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in firsts])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(firsts))], ["doc_id", "hash"])
+
+    return sets.select("doc_id", "low").mapInArrow(run, "doc_id long, hash long")
+
+
 class Index:
     """Inverted lists over the shingle sets of some documents."""
 
@@ -175,9 +202,9 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     sets = scratch.keep(
         shingle_sets(texts_of(docs).join(open_.distinct(), F.col("doc_id") == F.col("first"), "left_semi")).select("doc_id", "n", "low").dropDuplicates(["doc_id"]), "sets")
 
-    least = sets.select("doc_id", F.explode(F.slice("low", F.lit(1), (F.floor(F.col("n") / 4) + 1).cast("int"))).alias("hash"))
-    heads = scratch.keep(least.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "heads")
-    blocks = components(least.join(heads, "hash").select(F.col("doc_id").alias("a"), F.col("head").alias("b")), scratch, "blocks")
+    firsts = scratch.keep(first_quarter(sets, frequent_shingles(sets)), "firsts")
+    heads = scratch.keep(firsts.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "heads")
+    blocks = components(firsts.join(heads, "hash").select(F.col("doc_id").alias("a"), F.col("head").alias("b")), scratch, "blocks")
 
     # A large block is cut into parts; every two parts meet in one task.
     member = blocks.select("component", F.col("node").alias("doc_id")).union(blocks.select("component", "component")).distinct()
