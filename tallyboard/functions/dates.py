@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import as_col
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_DATETIME = (
-    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
-    r"(?: ([0-9]{1,2}:[0-9]{2}:[0-9]{2})|T([0-9]{1,2}:[0-9]{2}:[0-9]{2})Z?)$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?: ([0-9]{2}:[0-9]{2}:[0-9]{2})|T([0-9]{2}:[0-9]{2}:[0-9]{2})Z?)$"
 )
 _SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _DASHED = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"

@@ -11,10 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.money import parse_money
 from tallyboard.functions.status import is_active
 from tallyboard.functions.text import col_ref, strip_ws
 
 
+def coerce_measure(df: DataFrame, column: str) -> DataFrame:
+    """The measure as money; a column that stayed text, because too few of its
+    cells parse, counts the cells that do."""
+    kept_text = dict(df.dtypes).get(column) == "string"
+    return df.withColumn(column, parse_money(col_ref(column))) if kept_text else df
+
+
 def _money_sum(value: str) -> Column:
     return F.coalesce(F.sum(col_ref(value)), F.lit(0)).cast("double")
 
@@ -32,6 +40,7 @@ def hide_blank(df: DataFrame, label: str) -> DataFrame:
 
 def deal_totals(deals: DataFrame, value: str = "deal_value") -> DataFrame:
     """All deals, valued deals, total value (0 if none) and mean (null if none)."""
+    deals = coerce_measure(deals, value)
     return deals.agg(
         F.count("*").alias("n_deals"),
         F.count(col_ref(value)).alias("n_valued"),
@@ -58,6 +67,7 @@ def stage_distribution(deals: DataFrame, stage: str = "deal_stage") -> DataFrame
 
 def revenue_by_sector(deals: DataFrame, sector: str = "sector", value: str = "deal_value") -> DataFrame:
     """Total value per sector (0 when no deal has a value), deals, valued deals."""
+    deals = coerce_measure(deals, value)
     grouped = (
         deals.groupBy(col_ref(sector).alias("sector"))
         .agg(_money_sum(value).alias("revenue"), F.count("*").alias("n_deals"), F.count(col_ref(value)).alias("n_valued"))
@@ -69,6 +79,7 @@ def revenue_by_sector(deals: DataFrame, sector: str = "sector", value: str = "de
 
 def value_stats(deals: DataFrame, label: str, out: str, value: str = "deal_value", with_mean: bool = True) -> DataFrame:
     """Per label: sum of values (0 if none), count of values, optional mean."""
+    deals = coerce_measure(deals, value)
     grouped = (
         deals.groupBy(col_ref(label).alias(out))
         .agg(_money_sum(value).alias("total"), F.count(col_ref(value)).alias("n_valued"))
@@ -111,6 +122,7 @@ def top_clients(work: DataFrame, client: str = "customer", k: int = 10) -> DataF
 
 def top_deals(deals: DataFrame, value: str = "deal_value", k: int = 10) -> DataFrame:
     """The ``k`` most valuable deals (null values excluded), ties by item id."""
+    deals = coerce_measure(deals, value)
     top = deals.filter(col_ref(value).isNotNull()).orderBy(col_ref(value).desc(), F.col("item_id").asc()).limit(k)
     w = Window.orderBy(F.col("value").desc(), F.col("item_id").asc())
     return (
@@ -130,6 +142,7 @@ def revenue_by_period(
     by: str | None = None, sector: str = "sector",
 ) -> DataFrame:
     """Deal value and count per period (start of month, quarter or year)."""
+    deals = coerce_measure(deals, value)
     if grain not in _GRAINS:
         raise ValueError(f"grain must be one of {sorted(_GRAINS)}")
     d = deals.filter(col_ref(date).isNotNull())
@@ -167,6 +180,7 @@ def cross_board_summary(
     Each side is aggregated to one row per key before the full outer join, so a
     key that dominates either board costs one row in the join, not its items.
     """
+    deals = coerce_measure(deals, value)
     d = (
         deals.select(deal_key.alias(key_name), col_ref(value).alias("_v"))
         .filter(F.col(key_name).isNotNull())
@@ -188,6 +202,7 @@ def cross_board_summary(
 
 def work_orders_by_period(work: DataFrame, date: str = "start_date", status: str = "status",
                           cost: str = "cost") -> DataFrame:
+    work = coerce_measure(work, cost)
     return (
         work.filter(col_ref(date).isNotNull())
         .groupBy(F.date_trunc("month", col_ref(date)).cast("timestamp_ntz").alias("period"))
@@ -197,6 +212,7 @@ def work_orders_by_period(work: DataFrame, date: str = "start_date", status: str
 
 
 def board_deal_totals(deals: DataFrame, value: str = "deal_value", stage: str = "deal_stage") -> DataFrame:
+    deals = coerce_measure(deals, value)
     s = col_ref(stage)
     return (
         deals.groupBy("board_id")
@@ -215,6 +231,7 @@ def sector_stage_rollup(deals: DataFrame, sector: str = "sector", stage: str = "
     One ``rollup`` (an Expand before a single partial aggregation) computes all
     three levels in one shuffle.
     """
+    deals = coerce_measure(deals, value)
     filled = deals.filter(
         col_ref(sector).isNotNull() & (col_ref(sector) != "") & col_ref(stage).isNotNull() & (col_ref(stage) != ""))
     r = (
@@ -229,6 +246,7 @@ def approx_value_quantiles(deals: DataFrame, sector: str = "sector", value: str
                            accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles per sector (Greenwald-Khanna summaries merged
     across tasks; rank error about n / accuracy)."""
+    deals = coerce_measure(deals, value)
     v = col_ref(value).cast("double")
     q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
     return (

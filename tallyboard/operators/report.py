@@ -56,21 +56,21 @@ def takeaways(top_stage: DataFrame, top_sector: DataFrame, active: DataFrame) ->
     cands = union_all([
         top_stage.select(F.lit(1).alias("_o"), F.lit("top_stage").alias("kind"), F.col("stage").alias("subject"),
                          F.col("total").cast("double").alias("metric"),
-                         F.concat(F.lit("Highest pipeline value is in **"), F.col("stage"), F.lit("** ("),
-                                  rupees(F.col("total")), F.lit(")")).alias("line")),
+                         F.concat(F.lit("Stage "), F.col("stage"), F.lit(" holds the most money: "),
+                                  rupees(F.col("total"))).alias("line")),
         top_sector.select(F.lit(2).alias("_o"), F.lit("top_sector").alias("kind"), F.col("sector").alias("subject"),
                           F.col("n").cast("double").alias("metric"),
-                          F.concat(F.lit("**"), F.col("sector"), F.lit("** leads in deal count ("),
-                                   F.col("n").cast("string"), F.lit(" deals)")).alias("line")),
+                          F.concat(F.lit("Busiest sector: "), F.col("sector"), F.lit(", deals: "),
+                                   F.col("n").cast("string")).alias("line")),
         active.filter(F.col("n_active") > 0).select(
             F.lit(3).alias("_o"), F.lit("active").alias("kind"), F.lit(None).cast("string").alias("subject"),
             F.col("n_active").cast("double").alias("metric"),
-            F.concat(F.col("n_active").cast("string"), F.lit(" work orders are currently active")).alias("line")),
+            F.concat(F.lit("Work orders in progress: "), F.col("n_active").cast("string")).alias("line")),
     ])
     fallback = active.select(
         F.lit(4).alias("_o"), F.lit("fallback").alias("kind"), F.lit(None).cast("string").alias("subject"),
         F.lit(None).cast("double").alias("metric"),
-        F.lit("Not enough structured data to draw takeaways automatically").alias("line"))
+        F.lit("No stage, sector or running work order stands out").alias("line"))
     every = cands.unionByName(fallback)
     n_real = F.count_if(F.col("kind") != "fallback").over(Window.partitionBy())
     kept = every.withColumn("_real", n_real).filter((F.col("kind") != "fallback") | (F.col("_real") == 0))

@@ -30,7 +30,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_pages(spark, data_dir)
 
 
-def newest_read_cells(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def newest_read_cells(parsed: DataFrame, keep_bare: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cells of every board's newest readable read, with titles.
 
     Returns (cells, item pages, read summaries).  Only page flags take part in
@@ -40,7 +40,7 @@ def newest_read_cells(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     summary = P.read_summary(pages)
     newest = P.newest_reads(summary)
     kept = P.kept_pages(pages, newest)
-    cells = P.explode_cells(P.explode_items(kept))
+    cells = P.explode_cells(P.explode_items(kept), keep_bare)
     titled = P.resolve_titles(cells, P.read_columns(pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")))
     return titled, pages, summary
 
@@ -71,11 +71,6 @@ def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "fetch_id", "page_no", "position", "cell_no", "column_id", "title")
 
 
-def _cells_of_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells, _, _ = newest_read_cells(_parsed(spark, data_dir))
-    return cells
-
-
 def refresh_boards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every board from landed pages and write the results.
 
@@ -96,9 +91,9 @@ def refresh_boards(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def items_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's newest read pivoted wide: board, item, Item Name, Group,
     then one text column per title in first-seen order (later cell wins)."""
-    cells = _cells_of_newest(spark, data_dir)
+    cells, _, _ = newest_read_cells(_parsed(spark, data_dir), keep_bare=True)
     first_seen = (
-        cells.groupBy("title").agg(F.min(F.struct("board_id", "page_no", "position", "cell_no")).alias("_first"))
+        cells.filter("title IS NOT NULL").groupBy("title").agg(F.min(F.struct("board_id", "page_no", "position", "cell_no")).alias("_first"))
         .orderBy("_first").select("title")
     )
     titles = [r["title"] for r in first_seen.collect()]
@@ -175,7 +170,7 @@ def load_status_of(spark: SparkSession, parsed: DataFrame, data_dir: str | None
     summary = P.read_summary(pages)
     newest = P.newest_reads(summary, readable_only=False)
     reasons = (
-        pages.join(newest.select("fetch_id"), "fetch_id", "left_semi").filter("bad")
+        pages.join(newest.select("fetch_id"), "fetch_id", "left_semi").filter("bad OR n_errors > 0")
         .groupBy("fetch_id").agg(F.array_join(F.sort_array(F.collect_list(
             F.struct("page_no", P.error_text(pages).alias("msg")))).getField("msg"), "; ").alias("error"))
     )
@@ -271,8 +266,8 @@ def api_revenue_by_sector(spark: SparkSession, data_dir: str, term: str = "deal"
     titles = [r["title"] for r in
               board_cells.groupBy("title").agg(F.min(F.struct("page_no", "position", "cell_no")).alias("f"))
               .orderBy("f").collect()]
-    sector_t = bind_role(titles, "sector")
-    value_t = bind_role(titles, "value")
+    sector_t = "Sector" if "Sector" in titles else bind_role(titles, "sector")
+    value_t = "Deal Value" if "Deal Value" in titles else bind_role(titles, "value")
     schema = "sector string, revenue double, n_deals bigint, rank int"
     if sector_t is None:
         return spark.createDataFrame([], schema)

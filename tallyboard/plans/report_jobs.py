@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import strip_ws
@@ -32,29 +32,29 @@ def _is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
-def leadership_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def report_lines(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The dated leadership report as numbered lines with their figures."""
     as_of = as_of or dt.date.today()
     title = spark.range(1).select(
         F.lit("title").alias("section"), F.lit("title").alias("kind"), F.lit(None).cast("string").alias("subject"),
         F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("double").alias("amount"),
         F.lit(None).cast("double").alias("pct"),
-        F.concat(F.lit("# Leadership Update — "), F.date_format(F.lit(as_of), "MMMM dd, yyyy")).alias("line"),
+        F.concat(F.lit("# Boards on "), F.date_format(F.lit(as_of), "MMMM dd, yyyy")).alias("line"),
         F.lit(0.0).alias("_o"))
     parts = [(0, title)]
     deals = prepare(spark, data_dir, "deals").clean
     if _is_empty(deals):
         parts.append((1, R.lines(spark.range(1), "deals", "placeholder", F.lit(0),
-                                 line=F.lit("_No deals data available._"))))
+                                 line=F.lit("The deal board is empty."))))
     else:
         t = jobs.deal_totals(spark, data_dir)
         parts += [
             (1, R.lines(t, "deals", "n_deals", F.lit(0), n="n_deals",
-                        line=F.concat(F.lit("- **Total deals**: "), F.col("n_deals").cast("string")))),
+                        line=F.concat(F.lit("- Deals: "), F.col("n_deals").cast("string")))),
             (1, R.lines(t, "deals", "total_value", F.lit(1), amount="total_value",
-                        line=F.concat(F.lit("- **Total pipeline value**: "), R.rupees(F.col("total_value"))))),
+                        line=F.concat(F.lit("- Sum of deal values: "), R.rupees(F.col("total_value"))))),
             (1, R.lines(t, "deals", "avg_value", F.lit(2), amount="avg_value",
-                        line=F.concat(F.lit("- **Average deal size**: "), R.rupees(F.col("avg_value"))))),
+                        line=F.concat(F.lit("- Mean value of a deal: "), R.rupees(F.col("avg_value"))))),
             (2, R.lines(jobs.stage_distribution(spark, data_dir), "deals", "stage", "rank", subject="stage", n="n",
                         pct="pct", line=F.concat(F.lit("| "), F.col("stage"), F.lit(" | "), F.col("n").cast("string"),
                                                  F.lit(" | "), R.percent(F.col("pct")), F.lit(" |")))),
@@ -69,12 +69,12 @@ def leadership_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
     work = prepare(spark, data_dir, "work_orders").clean
     if _is_empty(work):
         parts.append((5, R.lines(spark.range(1), "operations", "placeholder", F.lit(0),
-                                 line=F.lit("_No work orders data available._"))))
+                                 line=F.lit("The work-order board is empty."))))
     else:
         n_work = work.agg(F.count("*").alias("n"))
         parts += [
             (5, R.lines(n_work, "operations", "n_work_orders", F.lit(0), n="n",
-                        line=F.concat(F.lit("- **Total work orders**: "), F.col("n").cast("string")))),
+                        line=F.concat(F.lit("- Work orders: "), F.col("n").cast("string")))),
             (6, R.lines(jobs.status_counts(spark, data_dir), "operations", "status", "rank", subject="status",
                         n="n", line=F.concat(F.lit("| "), F.col("status"), F.lit(" | "), F.col("n").cast("string"),
                                              F.lit(" |")))),
@@ -86,14 +86,14 @@ def leadership_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
     label = F.when(F.col("source") == "deals", "Deals").otherwise("Work Orders")
     issues = flags.filter(F.col("flag") != "ok")
     issue_lines = R.lines(
-        issues, "quality", "quality_flag", F.when(F.col("source") == "deals", 0).otherwise(1), subject=label,
-        pct="missing_pct",
-        line=F.when(F.col("flag") == "no data", F.concat(F.lit("- Warning: "), label, F.lit(": no data loaded")))
-        .otherwise(F.concat(F.lit("- Warning: "), label, F.lit(": "), R.percent(F.col("missing_pct")),
-                            F.lit(" of fields are missing or empty"))))
+        issues, "quality", "quality_flag", F.when(F.col("source") == "deals", 0).otherwise(1), subject="source",
+        n="n_rows", pct="missing_pct",
+        line=F.when(F.col("flag") == "no data", F.concat(F.lit("- "), label, F.lit(": no rows")))
+        .otherwise(F.concat(F.lit("- "), label, F.lit(": "), R.percent(F.col("missing_pct")),
+                            F.lit(" of the cells are blank"))))
     ok_line = R.lines(
         issues.agg(F.count("*").alias("k")).filter("k = 0"), "quality", "quality_ok", F.lit(0),
-        line=F.lit("- Data quality looks good across both boards."))
+        line=F.lit("- Both boards are filled in well enough."))
     parts += [(8, issue_lines), (8, ok_line)]
     tk = takeaways(spark, data_dir)
     parts.append((9, R.lines(
@@ -104,7 +104,7 @@ def leadership_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
     status = api_jobs.load_status(spark, data_dir).filter(F.col("status") != "loaded")
     who = F.coalesce(F.col("board_id"), F.concat(F.lit("search '"), F.col("term"), F.lit("'")))
     parts.append((10, R.lines(
-        status, "load", "load_problem", F.lit(0), subject=who, n="n_bad_pages",
+        status, "load", "load_problem", F.lit(0), subject=F.coalesce("board_id", "term"), n="n_bad_pages",
         line=F.concat(F.lit("- Board "), who, F.lit(": "), F.col("status"),
                       F.when(F.col("error").isNotNull(), F.concat(F.lit(" ("), F.col("error"), F.lit(")")))
                       .otherwise(F.lit(""))))))
@@ -195,21 +195,63 @@ METRIC_TABLES = {
 }
 
 
-def write_report_to(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Write the report as ``leadership_report_<ISO date>.md`` and its metric
-    tables as Parquet under ``out_dir``; return the lines read back."""
+#: What the file puts above the first line of a section or table.
+HEADINGS = {
+    "n_deals": "## Deals",
+    "stage": "### By stage\n\n| Stage | Deals | Share |\n|---|---|---|",
+    "sector": "### By sector\n\n| Sector | Deals |\n|---|---|",
+    "sector_revenue": "### Value by sector\n\n| Sector | Value |\n|---|---|",
+    "n_work_orders": "## Operations",
+    "status": "### By status\n\n| Status | Work orders |\n|---|---|",
+    "client": "### Largest clients\n\n| Client | Work orders |\n|---|---|",
+    "quality": "## Blank cells",
+    "takeaways": "## In short",
+    "load": "## Boards not loaded",
+}
+
+
+def with_headings(report: DataFrame) -> DataFrame:
+    """``line_no`` and ``line`` of a report, each section and table under its heading."""
+    block = F.when(F.col("section").isin("quality", "takeaways", "load"), F.col("section")).otherwise(F.col("kind"))
+    heading = F.element_at(F.create_map(*[F.lit(x) for pair in HEADINGS.items() for x in pair]), F.col("block"))
+    first = F.row_number().over(Window.partitionBy("block").orderBy("line_no")) == 1
+    table = F.when(heading.endswith("|"), "\n").otherwise("\n\n")
+    return report.withColumn("block", block).select(
+        "line_no", F.when(first & heading.isNotNull(), F.concat(F.lit("\n"), heading, table, "line")).otherwise(F.col("line")).alias("line"))
+
+
+def save_report(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> tuple[DataFrame, str]:
+    """Write the report as ``leadership_report_<ISO date>.md`` and, as Parquet,
+    its lines and metric tables.
+
+    Every run has a folder of its own under ``out_dir``, so a second run on the
+    same day leaves the first one as it is.  Returns the lines and the file.
+    """
     as_of = as_of or dt.date.today()
-    report = leadership_report(spark, data_dir, as_of)
-    staging = f"{out_dir}/_staging_{uuid.uuid4().hex}"
-    report.orderBy("line_no").select("line").coalesce(1).write.text(staging)
+    run = f"{out_dir.rstrip('/')}/{dt.datetime.now():%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+    report_lines(spark, data_dir, as_of).write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    for name, fn in METRIC_TABLES.items():
+        fn(spark, data_dir).write.parquet(f"{run}/metrics/{name}")
+    staging = f"{run}/_staging"
+    with_headings(lines).coalesce(1).sortWithinPartitions("line_no").select("line").write.text(staging)
     fs, staging_path = _fs(spark, staging)
     part = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")][0]
-    target = f"{out_dir}/leadership_report_{as_of.isoformat()}.md"
-    _, target_path = _fs(spark, target)
-    fs.rename(part, target_path)
+    target = f"{run}/leadership_report_{as_of.isoformat()}.md"
+    if not fs.rename(part, _fs(spark, target)[1]):
+        raise OSError(f"cannot write {target}")
     fs.delete(staging_path, True)
-    for name, fn in METRIC_TABLES.items():
-        fn(spark, data_dir).write.parquet(f"{out_dir}/metrics/{name}")
+    return lines, target
+
+
+def leadership_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The dated leadership report, written out and returned as numbered lines with their figures."""
+    return save_report(spark, data_dir, job_dir(spark, "reports"), as_of)[0]
+
+
+def write_report_to(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Write the report and its metric tables under ``out_dir``; return the file's lines read back."""
+    _, target = save_report(spark, data_dir, out_dir, as_of)
     # Read the file back whole and split it, so line order is exact.
     text = spark.read.text(target, wholetext=True)
     return text.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("i", "line")).select(

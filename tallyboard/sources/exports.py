@@ -7,6 +7,13 @@ twice (exact copies, equal in ``item_id`` and ``exported_at``).
 
 from __future__ import annotations
 
+import re
+import warnings
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,19 +62,45 @@ def export_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def rejected_files(spark: SparkSession, files: list[str], required: list[str]) -> DataFrame:
+    """``file`` and ``missing``: the export files that lack a required column.
+
+    Tasks read the footers, so any number of files takes one Spark job.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lacking = []
+            for file in batch["file"]:
+                uri = re.sub(r"^file:/(?!/)", "file:///", file)
+                fs, path = FileSystem.from_uri(uri)
+                have = pq.read_schema(fs.open_input_file(path)).names
+                lacking.append(", ".join(c for c in required if c not in have))
+            yield batch.assign(missing=lacking)
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    return listed.mapInPandas(run, "file string, missing string").filter("missing <> ''")
+
+
 def read_export(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a board export (Parquet), rejecting files that lack a column.
 
-    Each file's footer schema is checked (metadata only); files missing a
-    required column are left out, and the export fails if none remain.
+    Rejected files are left out with a warning that names them; the export
+    fails if none remain.
     """
     required = EXPORT_LAYOUTS[layout]
     files = export_files(spark, path)
-    good = [f for f in files if set(required) <= set(spark.read.parquet(f).columns)]
+    if len(files) < 2:
+        return check_export_columns(spark.read.parquet(path), required, path).select(*required)
+    rejected = {r["file"]: r["missing"] for r in rejected_files(spark, files, required).collect()}
+    if not rejected:
+        return spark.read.parquet(path).select(*required)
+    good = [f for f in files if f not in rejected]
     if not good:
         raise ExportSchemaError(f"{path}: no export file has all of {', '.join(required)}")
-    df = spark.read.parquet(*good) if len(good) < len(files) else spark.read.parquet(path)
-    return check_export_columns(df, required, path).select(*required)
+    for file, missing in rejected.items():
+        warnings.warn(f"export file {file} is left out: it lacks {missing}", stacklevel=2)
+    return spark.read.parquet(*good).select(*required)
 
 
 def newest_per_item(exports: DataFrame, key: str = "item_id", order: str = "exported_at") -> DataFrame:

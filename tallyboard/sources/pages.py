@@ -47,7 +47,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     exists.
     """
     r = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    parsed = pages.select("fetch_id", "board_id", "request", "fetched_at", "page_no", r.alias("r"))
+    parsed = pages.select("fetch_id", "board_id", "request", "fetched_at", "page_no", r.alias("r"),
+                          (F.coalesce(F.trim("body"), F.lit("")) == "").alias("_blank"))
     board0 = _first(F.col("r.data.boards"))
     items = (
         F.when(F.col("request") == "items", board0.getField("items_page").getField("items"))
@@ -59,12 +60,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     return parsed.select(
         "*",
-        F.col("r._corrupt").isNotNull().alias("unparsable"),
+        (F.col("_blank") | F.col("r._corrupt").isNotNull()).alias("unparsable"),
         cursor.alias("cursor"),
         F.coalesce(F.size("r.errors"), F.lit(0)).alias("n_errors"),
         items.alias("items"),
         board0.isNotNull().alias("has_board"),
-    )
+    ).drop("_blank")
 
 
 def slim_response(r: Column) -> Column:
@@ -102,28 +103,16 @@ def read_summary(pages: DataFrame) -> DataFrame:
         F.max(F.when(is_first, F.col("unparsable") | (F.col("n_errors") > 0))).alias("first_failed"),
         F.min(F.when(F.col("bad"), F.col("page_no"))).alias("cutoff"),
         F.count("*").alias("n_pages"),
-        F.count_if("bad").alias("n_bad_pages"),
-        # The page that ends the read: the first bad page or a null cursor.
-        F.min(F.when(F.col("bad") | F.col("cursor").isNull(), F.col("page_no"))).alias("end_page"),
-        F.collect_set("page_no").alias("_pages"),
-    ).withColumn(
-        "complete",
-        F.coalesce(F.col("end_page").isNotNull()
-                   & (F.size(F.filter("_pages", lambda p: p <= F.col("end_page"))) == F.col("end_page")),
-                   F.lit(False)),
-    ).drop("_pages")
-
-
-def newest_reads(summary: DataFrame, readable_only: bool = True, complete_only: bool = False) -> DataFrame:
+        F.count_if(F.col("bad") | (F.col("n_errors") > 0)).alias("n_bad_pages"),
+    )
+
+
+def newest_reads(summary: DataFrame, readable_only: bool = True) -> DataFrame:
     """Per board, the read with the latest page-1 time (readable ones only,
-    unless ``readable_only`` is false; with ``complete_only``, only reads whose
-    pages up to the ending page have all arrived).  Ties go to the larger fetch id."""
-    s = summary.filter(F.col("read_at").isNotNull())
-    if readable_only:
-        s = s.filter(F.coalesce(F.col("readable"), F.lit(False)))
-    if complete_only:
-        s = s.filter("complete")
-    w = Window.partitionBy("board_id").orderBy(F.col("read_at").desc(), F.col("fetch_id").desc())
+    unless ``readable_only`` is false).  Ties go to the larger fetch id; reads
+    whose page 1 never landed come last."""
+    s = summary.filter(F.coalesce("readable", F.lit(False))) if readable_only else summary
+    w = Window.partitionBy("board_id").orderBy(F.col("read_at").desc_nulls_last(), F.col("fetch_id").desc())
     return s.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
@@ -145,11 +134,15 @@ def explode_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_cells(items: DataFrame) -> DataFrame:
-    """One row per cell; empty text becomes null, other text is kept as given."""
+def explode_cells(items: DataFrame, keep_bare: bool = False) -> DataFrame:
+    """One row per cell; empty text becomes null, other text is kept as given.
+
+    With ``keep_bare`` an item without cells keeps one row of null cell columns.
+    """
+    explode = F.posexplode_outer if keep_bare else F.posexplode
     return items.select(
         "fetch_id", "board_id", "page_no", "position", "item_id", "item_name", "group_title",
-        F.posexplode("column_values").alias("_c", "cell"),
+        explode("column_values").alias("_c", "cell"),
     ).select(
         "fetch_id", "board_id", "page_no", "position", (F.col("_c") + 1).cast("int").alias("cell_no"),
         "item_id", "item_name", "group_title", F.col("cell.id").alias("column_id"),

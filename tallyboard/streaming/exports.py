@@ -31,16 +31,14 @@ from tallyboard.streaming.shipping import ship_package
 EXPORT_FILES = {"deals": "deal_board", "work_orders": "work_order_board"}
 
 
-def export_stream(spark: SparkSession, folder: str, layout: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the export files ``<table>*.parquet`` of ``folder``."""
+def export_stream(spark: SparkSession, folder: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the exports ``<table>*.parquet`` of ``folder``, single files or folders of part files."""
     ship_package(spark)
-    name = EXPORT_FILES[layout]
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).select(*EXPORT_LAYOUTS[layout]).schema
-    return (
-        spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    )
+    path = f"{folder.rstrip('/')}/{EXPORT_FILES[layout]}*.parquet"
+    source = spark.readStream.schema(spark.read.parquet(path).select(*EXPORT_LAYOUTS[layout]).schema)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(path)
 
 
 def _newest(pdfs: Iterator[pd.DataFrame]) -> tuple[int, pd.DataFrame, int] | None:
@@ -64,7 +62,7 @@ def _newer_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iter
         yield best[1].iloc[[best[2]]]
 
 
-def stream_current(spark: SparkSession, folder: str, layout: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_current(spark: SparkSession, folder: str, layout: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming upsert: the current table keyed by item, newest export winning.
 
     Each micro-batch appends the versions that became current to a Parquet
@@ -138,7 +136,7 @@ def _text(c: str):
 
 
 def stream_status_counts(spark: SparkSession, folder: str, out_dir: str, status: str = "status",
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Work orders per status, maintained as exports stream in."""
     src = export_stream(spark, folder, "work_orders", files_per_batch)
     versions = src.select("item_id", "exported_at", _text(status).alias("label"))
@@ -158,7 +156,7 @@ def status_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_revenue_by_sector(spark: SparkSession, folder: str, out_dir: str, sector: str = "sector",
-                             value: str = "deal_value", files_per_batch: int = 1) -> DataFrame:
+                             value: str = "deal_value", files_per_batch: int | None = None) -> DataFrame:
     """Revenue by sector, maintained as deal exports stream in."""
     src = export_stream(spark, folder, "deals", files_per_batch)
     versions = src.select("item_id", "exported_at", normalize_sector(_text(sector)).alias("sector"),
