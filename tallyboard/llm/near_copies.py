@@ -5,7 +5,8 @@ least three quarters, so either lacks at most a quarter of the other's shingles.
 
 1. A document of which more than a quarter of the shingles occur nowhere else
    links to nothing.  One aggregate over the lower part of the hash range finds
-   these documents, most of a corpus, without comparing any two.
+   these documents, most of a corpus, without comparing any two.  A second one
+   repeats the test among the rest with their whole sets.
 2. In any common order of shingles, a document must share one of its first
    quarter with every partner.  Shingles of passages that many documents hold
    come last, so connecting documents over the first quarter gives small blocks.
@@ -108,11 +109,20 @@ def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         edges = scratch.keep(hung.where("a <> b").join(above, "b", "left").select("a", F.coalesce("up", "b").alias("b")).distinct(), f"{name}{turn}")
 
 
-def frequent_shingles(sets: DataFrame) -> np.ndarray:
-    """Shingles in over 20 of the sets, or over a millionth of all entries, which at most ``FREQUENT`` shingles can be."""
-    entries = sets.agg(F.sum("n")).first()[0] or 0
-    counts = sets.select(F.explode("low").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"))
-    return np.sort(counts.where(F.col("sets") > max(20, entries // FREQUENT)).select("hash").toArrow().column("hash").to_numpy())
+def narrow(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """The sets that can still have partners among ``sets``, and the frequent shingles.
+
+    A set leaves if over a quarter of its shingles are in no other set.  Frequent
+    are shingles in over 20 sets, or in over a millionth of all entries, which at
+    most ``FREQUENT`` shingles can be.
+    """
+    often = max(20, (sets.agg(F.sum("n")).first()[0] or 0) // FREQUENT)
+    counts = sets.select("doc_id", F.explode("low").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"), F.min("doc_id").alias("owner"))
+    seen = scratch.keep(counts.where((F.col("sets") == 1) | (F.col("sets") > often))
+                        .select(F.when(F.col("sets") == 1, F.col("owner")).alias("doc_id"), F.when(F.col("sets") > 1, F.col("hash")).alias("hash")), "seen")
+    single = seen.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("single"))
+    left = sets.join(single, "doc_id", "left").where("4 * coalesce(single, 0) <= n").select(*sets.columns)
+    return left, np.sort(seen.where("hash is not null").select("hash").toArrow().column("hash").to_numpy())
 
 
 def first_quarter(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -202,7 +212,7 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     sets = scratch.keep(
         shingle_sets(texts_of(docs).join(open_.distinct(), F.col("doc_id") == F.col("first"), "left_semi")).select("doc_id", "n", "low").dropDuplicates(["doc_id"]), "sets")
 
-    firsts = scratch.keep(first_quarter(sets, frequent_shingles(sets)), "firsts")
+    firsts = scratch.keep(first_quarter(*narrow(sets, scratch)), "firsts")
     heads = scratch.keep(firsts.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "heads")
     blocks = components(firsts.join(heads, "hash").select(F.col("doc_id").alias("a"), F.col("head").alias("b")), scratch, "blocks")
 
