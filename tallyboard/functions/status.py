@@ -1,4 +1,4 @@
-"""Whether a work-order status means the work is active."""
+"""Whether a work-order status means the work is active, or completed."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from tallyboard.functions.text import as_col
 ACTIVE_WORDS = ["active", "progress", "ongoing", "working"]
 NEGATION_WORDS = ["not", "no"]
 
+# Whole words that mark work as completed.
+COMPLETED_WORDS = ["completed", "complete", "done"]
+
 
 def _whole_word(words: list[str]) -> str:
     return r"(?<!\p{L})(?:" + "|".join(words) + r")(?!\p{L})"
@@ -30,3 +33,9 @@ def is_active(c: Column | str, literal: bool = False) -> Column:
             hit = hit | s.contains(w)
         return F.coalesce(hit, F.lit(False))
     return F.coalesce(s.rlike(_whole_word(ACTIVE_WORDS)) & ~s.rlike(_whole_word(NEGATION_WORDS)), F.lit(False))
+
+
+def is_completed(c: Column | str) -> Column:
+    """True when the status holds a completed word and no negation.  Null is never completed."""
+    s = F.lower(as_col(c))
+    return F.coalesce(s.rlike(_whole_word(COMPLETED_WORDS)) & ~s.rlike(_whole_word(NEGATION_WORDS)), F.lit(False))

@@ -133,3 +133,36 @@ def client_name_variants(deal_clients: DataFrame, work_clients: DataFrame) -> Da
         F.sum("n").cast("bigint").alias("n_rows"),
         F.min_by(F.col("raw"), F.struct((-F.col("n")).alias("a"), F.col("raw").alias("b"))).alias("top_variant"),
     )
+
+
+def column_drift(responses: DataFrame) -> DataFrame:
+    """Columns added, removed or retitled between a board's successive metadata responses.
+
+    Responses that do not parse or hold no column list are skipped.  The one
+    before is looked up within its day; the first of a day follows the last of
+    the board's previous day.  So a board that is asked all the time is spread
+    over as many groups as it has days.
+    """
+    schema = "data struct<boards: array<struct<columns: array<struct<id: string, title: string>>>>>, _corrupt string"
+    r = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    # Of entries with one id, the last counts.
+    columns = F.expr("filter(listed, (c, i) -> NOT exists(slice(listed, i + 2, size(listed)), d -> d.id <=> c.id))")
+    read = (
+        responses.dropDuplicates(["fetch_id"]).select("board_id", "fetch_id", "fetched_at", r.alias("r"))
+        .where("r._corrupt is null").withColumn("listed", F.expr("get(r.data.boards, 0).columns")).where("listed is not null")
+        .select("board_id", F.to_date("fetched_at").alias("day"), "fetched_at", "fetch_id", columns.alias("columns"))
+    )
+    within = Window.partitionBy("board_id", "day").orderBy("fetched_at", "fetch_id")
+    ends = read.groupBy("board_id", "day").agg(F.max_by("columns", F.struct("fetched_at", "fetch_id")).alias("end"))
+    ends = ends.select("board_id", "day", F.lag("end").over(Window.partitionBy("board_id").orderBy("day")).alias("end"))
+    pairs = (
+        read.withColumn("before", F.lag("columns").over(within)).join(ends, ["board_id", "day"])
+        .withColumn("before", F.coalesce("before", "end")).where("before is not null")
+    )
+    compared = F.expr("""transform(array_union(before.id, columns.id), i -> struct(i AS column_id,
+        get(filter(before, c -> c.id <=> i), 0) AS old, get(filter(columns, c -> c.id <=> i), 0) AS new))""")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(
+        ~F.col("old.title").eqNullSafe(F.col("new.title")), "retitled")
+    return pairs.select("board_id", "fetch_id", "fetched_at", F.inline(compared)).select(
+        "board_id", "fetch_id", "fetched_at", "column_id", change.alias("change"),
+        F.col("old.title").alias("from_title"), F.col("new.title").alias("to_title")).where("change is not null")

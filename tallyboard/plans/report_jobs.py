@@ -160,14 +160,18 @@ def digest_text(spark: SparkSession, data_dir: str) -> str:
     return "\n".join(r[0] for r in rows)
 
 
-def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompts for stored user questions, carrying the digest and load caveats."""
-    turns = spark.read.parquet(table_path(data_dir, "chat_turns"))
-    questions = (
+def user_questions(turns: DataFrame) -> DataFrame:
+    """The questions of stored conversations, trimmed; blank ones are left out, copies count once."""
+    return (
         turns.filter(F.col("role") == "user").dropDuplicates(["conv_id", "turn"])
         .select("conv_id", "turn", strip_ws("text").alias("question"))
         .filter(F.col("question") != "")
     )
+
+
+def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts for stored user questions, carrying the digest and load caveats."""
+    questions = user_questions(spark.read.parquet(table_path(data_dir, "chat_turns")))
     digest = digest_text(spark, data_dir)
     problems = api_jobs.load_status(spark, data_dir).filter(F.col("status") != "loaded").collect()
     caveats = [
