@@ -153,8 +153,8 @@ class Index:
         self.hashes, self.starts = np.unique(hashes[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(hashes))
 
-    def search(self, query: np.ndarray) -> list[int]:
-        """Documents whose similarity to ``query`` is at least three quarters."""
+    def search(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
+        """Documents, of those marked in ``wanted``, whose similarity to ``query`` is at least three quarters."""
         need = math.ceil(0.75 * len(query))
         at = np.minimum(np.searchsorted(self.hashes, query), len(self.hashes) - 1)
         at = at[self.hashes[at] == query]
@@ -164,7 +164,8 @@ class Index:
         aside = need - 1  # a partner missing from all shorter lists cannot reach the overlap
         short, long = at[:len(at) - aside], at[len(at) - aside:]
         # The lists are sorted, so a merge sort merges them; equal neighbours are one document's occurrences.
-        merged, count = np.unique(np.concatenate([self.owners[self.starts[i]:self.ends[i]] for i in short]), return_counts=True)
+        owners = np.concatenate([self.owners[self.starts[i]:self.ends[i]] for i in short])
+        merged, count = np.unique(owners[wanted[owners]], return_counts=True)
         found = []
         for doc, common in zip(merged.tolist(), count.tolist(), strict=True):
             size = len(self.sets[doc])
@@ -179,20 +180,18 @@ class Index:
 
 
 def links_within(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of one part of a block, or between two parts, as one link per document and component found."""
+    """Links of one part of a block, or between two parts, as one link per document and component found.
+
+    A document is only compared with those not yet connected to it, so a large
+    group of near copies costs about one search for all of it.
+    """
     ids = rows["doc_id"].to_numpy()
     index = Index([np.asarray(s, dtype=np.int64) for s in rows["low"]])
-    up = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while up[i] != i:
-            up[i] = i = up[up[i]]
-        return i
-
+    group = np.arange(len(ids))
     for i, own in enumerate(index.sets):
-        for j in index.search(own):
-            up[root(j)] = root(i)
-    return pd.DataFrame({"a": ids, "b": ids[[root(i) for i in range(len(ids))]]})
+        for j in index.search(own, group != group[i]):
+            group[group == group[j]] = group[i]
+    return pd.DataFrame({"a": ids, "b": ids[group]})
 
 
 def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
