@@ -12,8 +12,11 @@ least three quarters, so either lacks at most a quarter of the other's shingles.
    come last, so connecting documents over the first quarter gives small blocks.
 3. Inside a block, each document is a T-occurrence query against inverted lists
    (DivideSkip): the short lists are merged, and only documents that occur there
-   often enough are probed for in the long lists.
-4. The links found are joined into components.
+   often enough are probed for in the long lists.  Where these are many, as in a
+   large group of near copies, merging the long lists too costs less.
+4. Every link is found and counted for both its documents, but none is written
+   out: a group's links grow with the square of its size.  What they connect is
+   joined into components.
 
 Documents with equal sets stand behind one of them throughout.
 """
@@ -38,6 +41,8 @@ LOWER = 0.375
 PART = 4000
 #: Most shingles that can be called frequent; their list goes to every task.
 FREQUENT = 1_000_000
+#: Entries of long lists that are counted in the time of probing for one document.
+PROBE = 4000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -147,69 +152,89 @@ class Index:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
+        self.sizes = np.array([len(s) for s in sets])
         hashes = np.concatenate(sets)
         order = np.argsort(hashes, kind="stable")
-        self.owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        self.owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
         self.hashes, self.starts = np.unique(hashes[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(hashes))
 
-    def search(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
-        """Documents, of those marked in ``wanted``, whose similarity to ``query`` is at least three quarters."""
+    def _count(self, lists: np.ndarray) -> np.ndarray:
+        """How many of ``lists`` hold each document."""
+        owners = [self.owners[i:j] for i, j in zip(self.starts[lists].tolist(), self.ends[lists].tolist(), strict=True)]
+        return np.bincount(np.concatenate(owners), minlength=len(self.sets))
+
+    def search(self, query: np.ndarray) -> np.ndarray:
+        """Documents whose similarity to ``query`` is at least three quarters."""
         need = math.ceil(0.75 * len(query))
         at = np.minimum(np.searchsorted(self.hashes, query), len(self.hashes) - 1)
         at = at[self.hashes[at] == query]
         if len(at) < need:
-            return []
-        at = at[np.argsort(self.ends[at] - self.starts[at], kind="stable")]
+            return np.zeros(0, np.int64)
+        length = self.ends[at] - self.starts[at]
+        at = at[np.argsort(length, kind="stable")]
         aside = need - 1  # a partner missing from all shorter lists cannot reach the overlap
         short, long = at[:len(at) - aside], at[len(at) - aside:]
-        # The lists are sorted, so a merge sort merges them; equal neighbours are one document's occurrences.
-        owners = np.concatenate([self.owners[self.starts[i]:self.ends[i]] for i in short])
-        merged, count = np.unique(owners[wanted[owners]], return_counts=True)
-        found = []
-        for doc, common in zip(merged.tolist(), count.tolist(), strict=True):
-            size = len(self.sets[doc])
-            if 4 * min(size, len(query)) < 3 * max(size, len(query)):
-                continue
-            own = self.sets[doc]  # probing a document's set for a hash is probing the hash's list for the document
-            place = np.minimum(np.searchsorted(own, self.hashes[long]), size - 1)
-            common += int(np.count_nonzero(own[place] == self.hashes[long]))
-            if 100 * common >= 75 * (size + len(query) - common):
-                found.append(doc)
-        return found
+        common = self._count(short)
+        docs = np.flatnonzero(common)
+        # Similar sets share three sevenths of their joint size; the long lists add at most one each.
+        docs = docs[7 * (common[docs] + aside) >= 3 * (self.sizes[docs] + len(query))]
+        if not aside or not len(docs):
+            pass
+        elif PROBE * len(docs) > np.sum(self.ends[long] - self.starts[long]):
+            common += self._count(long)
+        else:
+            for doc in docs.tolist():
+                own = self.sets[doc]  # probing a document's set for a hash is probing the hash's list for the document
+                place = np.minimum(np.searchsorted(own, self.hashes[long]), len(own) - 1)
+                common[doc] += np.count_nonzero(own[place] == self.hashes[long])
+        return docs[7 * common[docs] >= 3 * (self.sizes[docs] + len(query))]
 
 
 def links_within(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links of one part of a block, or between two parts, as one link per document and component found.
+    """All links inside one part of a block, or from one part to another, summed up per document.
 
-    A document is only compared with those not yet connected to it, so a large
-    group of near copies costs about one search for all of it.
+    ``n`` is the number of rows that the document links to, and ``b`` a document
+    that it is connected to, the same one for all that the links connect.
     """
-    ids = rows["doc_id"].to_numpy()
-    index = Index([np.asarray(s, dtype=np.int64) for s in rows["low"]])
-    group = np.arange(len(ids))
-    for i, own in enumerate(index.sets):
-        for j in index.search(own, group != group[i]):
-            group[group == group[j]] = group[i]
-    return pd.DataFrame({"a": ids, "b": ids[group]})
+    rows = rows.sort_values("own", kind="stable")
+    ids, size = rows["doc_id"].to_numpy(), rows["size"].to_numpy()
+    sets = [np.asarray(s, dtype=np.int64) for s in rows["low"]]
+    # Two parts: the first one's documents are looked up among the second's.
+    border = int(np.count_nonzero(rows["own"] == rows["i"]))
+    within = bool(rows["i"].iloc[0] == rows["j"].iloc[0])
+    group, n = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    if within or 0 < border < len(ids):
+        start = 0 if within else border
+        index = Index(sets[start:])
+        for i in range(border):
+            found = index.search(sets[i]) + start
+            found = found[found != i]
+            n[i] += size[found].sum()
+            if not within:
+                n[found] += size[i]
+            if np.any(group[found] != group[i]):
+                group[np.isin(group, group[found])] = group[i]
+    return pd.DataFrame({"a": ids, "b": ids[group], "n": n})
 
 
 def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least ``doc_id`` reachable over links, of every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
-    A null or empty text has no shingles and stays alone.  Repeated rows get
+    ``component_id`` is the least ``doc_id`` reachable over links, ``n_links`` the
+    number of other rows that this one links to, rows with equal sets included.  A null or empty text has no shingles and stays alone.  Repeated rows get
     equal results.  Sets are compared by 64-bit hashes of their shingles.
     """
     every = scratch.keep(shingle_sets(docs, 0).drop("low"), "documents")
     same = ["n", "key", "check"]
-    classes = scratch.keep(every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
+    classes = scratch.keep(every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "classes")
     # Shingles that one class alone has; the rest of the class's shingles may have partners.
     lower = shingle_sets(docs, LOWER).select("key", F.explode("low").alias("hash"))
     single = (lower.groupBy("hash").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
               .groupBy("key").agg(F.count("*").alias("single")))
-    open_ = scratch.keep(classes.join(single, "key", "left").where("4 * coalesce(single, 0) <= n").select("first"), "open")
+    open_ = scratch.keep(classes.join(single, "key", "left").where("4 * coalesce(single, 0) <= n").select("first", "size"), "open")
     sets = scratch.keep(
-        shingle_sets(texts_of(docs).join(open_.distinct(), F.col("doc_id") == F.col("first"), "left_semi")).select("doc_id", "n", "low").dropDuplicates(["doc_id"]), "sets")
+        shingle_sets(texts_of(docs).join(open_, F.col("doc_id") == F.col("first"), "left_semi")).select("doc_id", "n", "low").dropDuplicates(["doc_id"]), "sets")
 
     firsts = scratch.keep(first_quarter(*narrow(sets, scratch)), "firsts")
     heads = scratch.keep(firsts.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "heads")
@@ -219,15 +244,19 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     member = blocks.select("component", F.col("node").alias("doc_id")).union(blocks.select("component", "component")).distinct()
     parts = member.groupBy("component").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    placed = (sets.join(member.join(parts, "component"), "doc_id").withColumn("own", own)
+    member = member.join(parts, "component").join(open_.select(F.col("first").alias("doc_id"), "size").dropDuplicates(["doc_id"]), "doc_id")
+    placed = (sets.join(member, "doc_id").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "low"))
-    links = placed.groupBy("component", "i", "j").applyInPandas(links_within, "a long, b long")
-    joined = components(links, scratch, "links")
+              .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "size", "doc_id", "low"))
+    links = scratch.keep(placed.groupBy("component", "i", "j").applyInPandas(links_within, "a long, b long, n long"), "found")
+    joined = components(links.select("a", "b"), scratch, "links")
+    linked = links.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("linked"))
 
-    group = classes.join(joined, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    group = (classes.join(joined, F.col("first") == F.col("node"), "left").join(linked, "first", "left")
+             .select(*same, F.coalesce("component", "first").alias("component_id"), F.expr("size - 1 + coalesce(linked, 0)").alias("n_links")))
     group = scratch.keep(group, "groups")
-    return every.join(group, same, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return every.join(group, same, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+                                                F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one(docs: DataFrame, scratch: Scratch) -> DataFrame:

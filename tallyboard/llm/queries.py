@@ -83,5 +83,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the group of near copies that it belongs to."""
+    """For every document, the group of near copies that it belongs to and how many documents it links to."""
     return near_copies.near_copies(documents(spark, data_dir), Scratch(spark, "near_copies"))

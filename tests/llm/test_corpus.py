@@ -77,9 +77,25 @@ def test_near_copies(spark, docs, none):
     found = near_copies.near_copies(docs, scratch(spark, "near")).collect()
     assert len(found) == len(TEXTS) + 1
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
+    rows = [*sets, 5]
+    links = {a: sum(bool(sets[a] and sets[b]) and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) for b in rows) - bool(sets[a]) for a in sets}
+    assert {r.doc_id: r.n_links for r in found} == links
     assert near_copies.near_copies(none, scratch(spark, "near")).count() == 0
 
 
+@pytest.mark.parametrize("part", [near_copies.PART, 7])
+def test_every_link_of_a_large_group_is_counted(spark, monkeypatch, part):
+    monkeypatch.setattr(near_copies, "PART", part)
+    # Made-up near copies: windows that move along one text, so that only close ones link; every fifth stands twice.
+    words = [f"w{i}" for i in range(400)]
+    at = [i for i in range(0, 200, 5) for _ in range(1 + (i % 25 == 0))]
+    docs = spark.createDataFrame([(i, " ".join(words[a:a + 104])) for i, a in enumerate(at)], "doc_id long, text string")
+    found = {r.doc_id: r for r in near_copies.near_copies(docs, scratch(spark, "near")).collect()}
+    # Windows of 100 shingles that lie d apart share 100 - d of 100 + d.
+    assert {i: r.n_links for i, r in found.items()} == {i: sum(100 * (100 - abs(a - b)) >= 75 * (100 + abs(a - b)) for b in at) - 1 for i, a in enumerate(at)}
+    assert {r.component_id for r in found.values()} == {0}
+
+
 def test_token_files_hold_every_id(spark, docs):
     from tokenizers import Tokenizer
 
