@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.tables import Scratch, texts_of
+from tallyboard.llm.tables import Scratch, give_ids, texts_of
 
 #: Bytes compared in the first round, and how much more each later round compares.
 FIRST_BLOCK, GROWTH = 32, 16
@@ -65,6 +65,12 @@ def find_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
-    kept = find_copies(docs, scratch).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs`` that ``find_copies`` keeps, with all their columns.
+
+    A row without a ``doc_id`` is a document of its own; it stays if no equal text
+    has a ``doc_id``, and of several such rows one stays.
+    """
+    texts, nameless = give_ids(docs, scratch, last=False)
+    kept = find_copies(texts, scratch).where("kept").select("doc_id").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return named.union(nameless.join(kept, F.col("id") == F.col("doc_id"), "left_semi").select("doc.*"))

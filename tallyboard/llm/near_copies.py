@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.tables import Scratch, texts_of
+from tallyboard.llm.tables import Scratch, give_ids, texts_of
 
 WORDS = 5
 #: Share of the hash range that the first step looks at; it can rule out documents while above a quarter.
@@ -260,6 +260,11 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``docs`` without near copies of a document with a smaller ``doc_id``, with all their columns."""
-    kept = near_copies(docs, scratch).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` without near copies of a document with a smaller ``doc_id``, with all their columns.
+
+    A row without a ``doc_id`` is a document of its own, which comes after all that have one.
+    """
+    texts, nameless = give_ids(docs, scratch, last=True)
+    kept = near_copies(texts, scratch).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return named.union(nameless.join(kept, F.col("id") == F.col("doc_id"), "left_semi").select("doc.*"))

@@ -42,6 +42,19 @@ class Scratch:
                 self._made.discard(name)
 
 
+def give_ids(docs: DataFrame, scratch: Scratch, last: bool) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``text`` of every row, where rows without a ``doc_id`` get one, and these rows by themselves.
+
+    The second table has the new ``id`` and the whole row as ``doc``.  New ids lie
+    at the upper end of the range of ids if ``last``, else at the lower end.
+    """
+    row = F.monotonically_increasing_id()
+    new = F.lit((1 << 63) - 1) - row if last else F.lit(-(1 << 63)) + row
+    nameless = scratch.keep(docs.where("doc_id is null").select(new.alias("id"), F.struct("*").alias("doc")), "nameless")
+    given = nameless.select(F.col("id").alias("doc_id"), "doc.text")
+    return texts_of(docs.where("doc_id is not null")).union(texts_of(given)), nameless
+
+
 def running_start(rows: DataFrame, order: list[str], size: str, scratch: Scratch, name: str) -> DataFrame:
     """Add ``start``: the sum of ``size`` over all rows before this one in ``order``.
 

@@ -96,6 +96,17 @@ def test_every_link_of_a_large_group_is_counted(spark, monkeypatch, part):
     assert {r.component_id for r in found.values()} == {0}
 
 
+def test_documents_without_an_id_are_kept_once(spark):
+    # Made-up documents.
+    rows = [(1, BASE), (None, BASE), (None, LONG), (None, LONG), (None, "start " + LONG), (None, None), (2, "one two")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, id string")
+    exact = exact_copies.keep_one(docs, scratch(spark, "exact"))
+    assert exact.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in exact.collect()) == Counter({*rows} - {(None, BASE)})
+    near = [(r.doc_id, r.text) for r in near_copies.keep_one(docs, scratch(spark, "near")).collect()]
+    assert len(near) == 4 and {(1, BASE), (2, "one two"), (None, None)} < {*near}
+
+
 def test_token_files_hold_every_id(spark, docs):
     from tokenizers import Tokenizer
 
