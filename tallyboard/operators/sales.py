@@ -157,13 +157,21 @@ def value_anomalies(deals: DataFrame, k: float = 1.5) -> DataFrame:
 
     The fences are multiplicative: the ratio of the quartiles to the power ``k``
     below the lower or above the upper one.  ``value_raw`` is passed through.
-    Equal values are counted before they are ordered.
+    Deals are first counted per range of values with the same leading digits; only
+    the ranges that hold a quartile are put in order, so no task orders a whole sector.
     """
     valued = coerce_measure(deals, "deal_value").where("deal_value is not null").select(
         "item_id", _filled(F.col("sector")).alias("sector"), F.col("deal_value").alias("value"), "value_raw")
-    upto = Window.partitionBy("sector").orderBy("value")
-    ordered = valued.where("value > 0").groupBy("sector", "value").agg(F.count("*").alias("n")).select(
-        "sector", "value", F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy("sector")).alias("n"))
+    digits = (F.col("value") * 10000).cast("decimal(38,0)").cast("string")
+    counted = valued.where("value > 0").groupBy("sector", "value").agg(F.count("*").alias("deals")).withColumn(
+        "range", F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int"))
+    ranges = counted.groupBy(F.col("sector").alias("of"), F.col("range").alias("held")).agg(F.sum("deals").alias("inside")).select(
+        "of", "held", "inside", F.sum("inside").over(Window.partitionBy("of").orderBy("held")).alias("end"),
+        F.sum("inside").over(Window.partitionBy("of")).alias("n"))
+    held = ranges.where(" or ".join(f"(4 * end >= {i} * n and 4 * (end - inside) < {i} * n)" for i in (1, 3)))
+    upto = F.sum("deals").over(Window.partitionBy("sector", "range").orderBy("value"))
+    ordered = counted.join(held, F.col("sector").eqNullSafe(F.col("of")) & (F.col("range") == F.col("held"))).select(
+        "sector", "value", (F.col("end") - F.col("inside") + upto).alias("upto"), "n")
     quartiles = ordered.groupBy(F.col("sector").alias("of")).agg(
         *[F.min(F.when(4 * F.col("upto") >= i * F.col("n"), F.col("value"))).cast("double").alias(f"q{i}") for i in (1, 3)])
     value, spread = F.col("value").cast("double"), F.pow(F.col("q3") / F.col("q1"), F.lit(k))

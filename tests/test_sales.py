@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -92,6 +93,14 @@ def test_anomalies_lie_outside_the_fences_of_their_sector(spark):
     assert got == {(None, "high", 1000.0, 10.0, 40.0), (None, "low", 1.0, 10.0, 40.0), (None, "not positive", -3.0, 10.0, 40.0), ("E", "not positive", 0.0, None, None)}
 
 
+def test_quartiles_do_not_order_a_whole_sector(spark):
+    values = [round(1.013 ** (i * 37 % 900), 4) for i in range(900)] + [5000] * 77
+    found = sales.value_anomalies(deals(spark, [("a", "x", "E", "Lead", str(v), None, None) for v in [*values, 10 ** 9]]))
+    assert not re.search(r"windowspecdefinition\(sector#\d+, value#", found._jdf.queryExecution().toString())
+    ordered = sorted([*values, 10 ** 9])
+    assert {(r["q1"], r["q3"]) for r in found.collect()} == {tuple(float(ordered[-(-i * len(ordered) // 4) - 1]) for i in (1, 3))}
+
+
 def test_clients_are_named_by_whole_words_and_the_longest_name(spark):
     clients = spark.createDataFrame([("acme",), ("acme steel",), ("steel",), ("b & co.",), ("(x)",)], "client_key string")
     # Questions made up for this test.
