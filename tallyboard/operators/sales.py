@@ -15,6 +15,7 @@ from tallyboard.functions.money import parse_money
 from tallyboard.functions.status import is_completed
 from tallyboard.functions.text import WHITESPACE, col_ref, strip_ws
 from tallyboard.operators.metrics import client_key, coerce_measure
+from tallyboard.sources.storage import job_dir
 
 # What a probability written as a word stands for.
 PROBABILITY_WORDS = {"high": 0.75, "medium": 0.5, "low": 0.25}
@@ -59,7 +60,8 @@ def owner_pipeline(deals: DataFrame) -> DataFrame:
     """Per owner: open deals and value, won share and stage mix, ranked by open value.
 
     Deals are counted per owner and stage first, so a busy owner costs a row per
-    stage; the ranking sees one row per owner.
+    stage.  Owners are written in ordered parts, numbered inside each part and
+    moved up by the sizes of the parts before; only these sizes reach the driver.
     """
     stages = (
         coerce_measure(deals, "deal_value").where("owner <> ''")
@@ -76,8 +78,18 @@ def owner_pipeline(deals: DataFrame) -> DataFrame:
     owners = stages.groupBy("owner").agg(
         deals_in(~won & ~lost).alias("n_open"), _money(F.when(~won & ~lost, F.col("value"))).alias("open_value"),
         deals_in(won).alias("n_won"), deals_in(lost).alias("n_lost"), mix.alias("mix"))
-    rank = F.row_number().over(Window.orderBy(F.col("open_value").desc(), "owner"))
-    return owners.select(
+    spark, order = deals.sparkSession, [F.col("open_value").desc(), F.col("owner")]
+    parts = owners.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    path = f"{job_dir(spark, 'owner_pipeline')}/owners"
+    parts.write.parquet(path)
+    parts = spark.read.schema(parts.schema).parquet(path)
+    before, starts = 0, []
+    for part, size in parts.groupBy("part").count().sort("part").collect():
+        starts.append((part, before))
+        before += size
+    start = F.broadcast(spark.createDataFrame(starts, "part int, start long"))
+    rank = (F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(*order))).cast("int")
+    return parts.join(start, "part").select(
         "owner", "n_open", "open_value", "n_won", "n_lost",
         F.try_divide(100.0 * F.col("n_won"), F.col("n_won") + F.col("n_lost")).alias("won_pct"),
         F.transform("mix", lambda m: F.struct(m["stage"].alias("stage"), (-m["less"]).alias("n"))).alias("stage_mix"),

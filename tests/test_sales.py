@@ -45,6 +45,18 @@ def test_owner_pipeline_counts_every_deal_once(spark):
     assert (bob["n_open"], bob["won_pct"], bob["rank"]) == (1, None, 1)
 
 
+def test_owners_are_ranked_in_parts(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sales.owner_pipeline(deals(spark, [("a", f"o{i:03}", "s", "Lead", i * 7 % 50, None, None) for i in range(300)]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert "SinglePartition" not in found._jdf.queryExecution().toString()
+    rows = found.collect()
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (-r["open_value"], r["owner"]))] == [*range(1, 301)]
+    assert sales.owner_pipeline(deals(spark, [("a", "", "s", "Lead", 1, None, None)])).count() == 0
+
+
 def work(spark, rows):
     """Cleaned work orders from (customer, team, status, start, end)."""
     return spark.createDataFrame(
