@@ -8,18 +8,20 @@ merge; the numbers along a text add up to its token count.
 No piece of the vocabulary continues over a space, so every word starts in the
 same state.  A chunk of text is therefore a short state map: the unfinished
 word at its head, the tokens of the words inside, and the unfinished word at
-its tail.  Maps of neighbouring chunks compose associatively, so a long text is
-counted chunk by chunk and put together by a prefix scan.
+its tail.  Maps of neighbouring chunks compose associatively, so the
+chunks of a long text are counted in separate tasks and then put together.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -186,44 +188,55 @@ def compose(machine: Transducer, a: ChunkMap, b: ChunkMap) -> ChunkMap:
     return ChunkMap(a.head, a.tokens + machine.run(a.tail + b.head) + b.tokens, b.tail)
 
 
-def prefix_scan(items: list, then: Callable) -> list:
-    """All prefixes of ``items`` under an associative operation, in a logarithmic number of parallel steps."""
-    if len(items) < 2:
-        return items
-    pairs = prefix_scan([then(a, b) for a, b in zip(items[::2], items[1::2], strict=False)], then)
-    return [items[0], *(pairs[i // 2] if i % 2 else then(pairs[i // 2 - 1], items[i]) for i in range(1, len(items)))]
-
+#: A worker's machine outlives a task, with the states and words it has seen.
+_MACHINES: dict[str, Transducer] = {}
 
-def count_tokens(machine: Transducer, text: str) -> int:
-    if not text:
-        return 0
-    text = SPACE + text.replace(" ", SPACE)
-    if len(text) <= CHUNK:
-        return machine.tokens(text)
-    chunks = [chunk_map(machine, text[i:i + CHUNK]) for i in range(0, len(text), CHUNK)]
-    whole = prefix_scan(chunks, lambda a, b: compose(machine, a, b))[-1]
-    return machine.run(whole.head) + whole.tokens + machine.run(whole.tail or "")
 
+def _machine(model_path: str, pieces: Broadcast) -> Transducer:
+    if model_path not in _MACHINES:
+        _MACHINES.clear()
+        _MACHINES[model_path] = Transducer(pieces.value)
+    return _MACHINES[model_path]
 
-#: A worker's machine outlives a task, with the states and words it has seen.
-_MACHINES: dict[str, Transducer] = {}
 
+def add_token_counts(docs: DataFrame, model_path: str, chunk: int = CHUNK) -> DataFrame:
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row; both are 0 for a null or empty text.
 
-def add_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row; both are 0 for a null or empty text."""
-    pieces = docs.sparkSession.sparkContext.broadcast(load_pieces(model_path))
+    Texts of more than ``chunk`` characters are counted chunk by chunk, in separate tasks.
+    """
+    context = docs.sparkSession.sparkContext
+    pieces = context.broadcast(load_pieces(model_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if model_path not in _MACHINES:
-            _MACHINES.clear()
-            _MACHINES[model_path] = Transducer(pieces.value)
-        machine = _MACHINES[model_path]
         for whole in batches:
+            machine = _machine(model_path, pieces)
             for at in range(0, whole.num_rows, 250):
                 batch = whole.slice(at, 250)
-                n = [count_tokens(machine, t) for t in batch.column("text").to_pylist()]
+                n = [machine.tokens(SPACE + t.replace(" ", SPACE)) if t else 0 for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())],
                                                  ["doc_id", "n_bytes", "n_tokens"])
 
-    rows = texts_of(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            machine = _machine(model_path, pieces)
+            texts = [(SPACE if k == 0 else "") + t.replace(" ", SPACE) for k, t in zip(batch.column("k").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            heads, tokens, tails = zip(*[chunk_map(machine, t) for t in texts], strict=True) if texts else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("row", "doc_id", "n_bytes", "k")], pa.array(heads, pa.string()), pa.array(tokens, pa.int64()), pa.array(tails, pa.string())],
+                ["row", "doc_id", "n_bytes", "k", "head", "tokens", "tail"])
+
+    def join_chunks(chunks: pa.Table) -> pa.Table:
+        machine = _machine(model_path, pieces)
+        maps = [ChunkMap(r["head"], r["tokens"], r["tail"]) for r in chunks.sort_by("k").to_pylist()]
+        whole = reduce(lambda a, b: compose(machine, a, b), maps)
+        n = machine.run(whole.head) + whole.tokens + machine.run(whole.tail or "")
+        return chunks.slice(0, 1).select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array([n], pa.int64()))
+
+    rows, result = texts_of(docs).withColumn("n_bytes", F.octet_length("text").cast("long")), "doc_id long, n_bytes long, n_tokens long"
+    is_long = F.char_length("text") > chunk
+    chunks = rows.where(is_long).withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", "n_bytes", F.posexplode(F.expr(f"transform(sequence(1, char_length(text), {chunk}), i -> substring(text, i, {chunk}))")).alias("k", "text"))
+    # A fixed number of parts, as small ones would be put together again.
+    maps = chunks.repartition(context.defaultParallelism, "row", "k").mapInArrow(
+        map_chunks, "row long, doc_id long, n_bytes long, k int, head string, tokens long, tail string")
+    return rows.where(~is_long).mapInArrow(count, result).union(maps.groupBy("row").applyInArrow(join_chunks, result))

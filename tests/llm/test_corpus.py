@@ -158,6 +158,9 @@ def test_token_counts(docs, none):
     rows = token_counts.add_token_counts(docs, vocabulary("piece_bpe_32k.model")).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(model.encode(t or "")) for i, t in enumerate(TEXTS)}
     assert token_counts.add_token_counts(none, vocabulary("piece_bpe_32k.model")).count() == 0
+    for chunk in (7, 1000):  # long texts are cut inside words and between spaces
+        cut = token_counts.add_token_counts(docs, vocabulary("piece_bpe_32k.model"), chunk).collect()
+        assert sorted(cut) == sorted(rows)
 
 
 def test_fingerprints_measure_likeness(spark, docs):
