@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder.
 
-Each function takes ``(spark, data_dir)``, reads ``documents`` whole and returns
-one row per document (packing: per piece).
+Each function takes ``(spark, data_dir)``, reads its table whole (``documents``, or
+``embeddings``) and says what its rows are; most have one per document.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.llm import byte_pairs, exact_copies, fingerprints, language, near_copies, packing, personal_data, token_counts, token_files, toxicity
+from tallyboard.llm import (byte_pairs, exact_copies, fingerprints, language, minhash_copies, near_copies, packing, personal_data,
+                            source_audit, token_counts, token_files, toxicity, whitening)
 from tallyboard.llm.tables import Scratch
 from tallyboard.llm.vocabulary import tokenizer_file
 from tallyboard.sources.storage import job_dir
@@ -85,3 +86,27 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of near copies that it belongs to and how many documents it links to."""
     return near_copies.near_copies(documents(spark, data_dir), Scratch(spark, "near_copies"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every usable embedding along the leading components, one row per embedding and component.
+
+    ``deviation`` is null where its exact value does not fit in 64 bits.
+    """
+    scratch = Scratch(spark, "whitening")
+    vectors = scratch.keep(whitening.rounded(spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")), "rounded")
+    model = whitening.fit(vectors, components, scratch)
+    explained = F.array(*[F.lit(float(e)) for e in (model.explained if model else [])]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms that set it apart."""
+    return source_audit.divergences(documents(spark, data_dir), Scratch(spark, "source_audit"))
+
+
+def minhash_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of near copies found by MinHash, and whether it is the one to keep."""
+    return minhash_copies.near_copies(documents(spark, data_dir), Scratch(spark, "minhash_copies"))
