@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import parse_date
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.status import is_active
 from tallyboard.functions.text import col_ref, strip_ws
@@ -23,6 +24,13 @@ def coerce_measure(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, parse_money(col_ref(column))) if kept_text else df
 
 
+def coerce_dates(df: DataFrame, *columns: str) -> DataFrame:
+    """The columns as dates, value by value; a column that stayed text, because too
+    few of its cells parse, gives the dates of those that do."""
+    text = [c for c in columns if dict(df.dtypes).get(c) == "string"]
+    return df.withColumns({c: parse_date(strip_ws(col_ref(c))) for c in text}) if text else df
+
+
 def _money_sum(value: str) -> Column:
     return F.coalesce(F.sum(col_ref(value)), F.lit(0)).cast("double")
 
@@ -142,7 +150,7 @@ def revenue_by_period(
     by: str | None = None, sector: str = "sector",
 ) -> DataFrame:
     """Deal value and count per period (start of month, quarter or year)."""
-    deals = coerce_measure(deals, value)
+    deals = coerce_dates(coerce_measure(deals, value), date)
     if grain not in _GRAINS:
         raise ValueError(f"grain must be one of {sorted(_GRAINS)}")
     d = deals.filter(col_ref(date).isNotNull())
@@ -202,7 +210,7 @@ def cross_board_summary(
 
 def work_orders_by_period(work: DataFrame, date: str = "start_date", status: str = "status",
                           cost: str = "cost") -> DataFrame:
-    work = coerce_measure(work, cost)
+    work = coerce_dates(coerce_measure(work, cost), date)
     return (
         work.filter(col_ref(date).isNotNull())
         .groupBy(F.date_trunc("month", col_ref(date)).cast("timestamp_ntz").alias("period"))

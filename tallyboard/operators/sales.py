@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.status import is_completed
 from tallyboard.functions.text import WHITESPACE, col_ref, strip_ws
-from tallyboard.operators.metrics import client_key, coerce_measure
+from tallyboard.operators.metrics import client_key, coerce_dates, coerce_measure
 from tallyboard.sources.storage import job_dir
 
 # What a probability written as a word stands for.
@@ -47,7 +47,7 @@ def forecast_by_stage(deals: DataFrame, probability: str = "probability", words:
     """Per close month and stage: deals, their value, and their value times probability."""
     value, chance = F.col("deal_value"), parse_probability(col_ref(probability), words)
     return (
-        coerce_measure(deals, "deal_value").where("deal_stage <> ''")
+        coerce_dates(coerce_measure(deals, "deal_value"), "close_date").where("deal_stage <> ''")
         .select(F.date_trunc("month", "close_date").cast("timestamp_ntz").alias("period"), F.col("deal_stage").alias("stage"),
                 value, (value * chance).alias("expected"))
         .groupBy("period", "stage")
@@ -102,6 +102,7 @@ def overdue_work_orders(work: DataFrame, as_of: dt.date | None = None) -> DataFr
     ``as_of`` is the day of the latest export unless given.
     """
     day = F.lit(as_of or work.agg(F.max("exported_at").cast("date")).first()[0]).cast("date")
+    work = coerce_dates(work, "end_date")
     late = F.date_diff(day, F.col("end_date").cast("date"))
     return (
         work.where((late > 0) & ~is_completed("status"))
@@ -116,6 +117,7 @@ def won_deal_follow_up(deals: DataFrame, work: DataFrame) -> DataFrame:
     Work orders are reduced to the first of each client and day, and deals to
     their days, so a client's timeline never holds more than two rows per day.
     """
+    deals, work = coerce_dates(deals, "close_date"), coerce_dates(work, "start_date")
     won = deals.where(F.lower("deal_stage") == "won").select(
         "item_id", client_key(F.col("client")).alias("client_key"), "close_date", F.col("close_date").cast("date").alias("day"))
     starts = (

@@ -14,7 +14,7 @@ from tallyboard.functions.keywords import ROLE_KEYWORDS, bind_role
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.sectors import normalize_sector
 from tallyboard.functions.text import strip_ws
-from tallyboard.operators.metrics import hide_blank
+from tallyboard.operators.cells import typed_cells
 from tallyboard.plans.prepared import parsed_pages, table_path
 from tallyboard.sources import pages as P
 from tallyboard.sources.exports import EXPORT_KEYS
@@ -30,45 +30,28 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_pages(spark, data_dir)
 
 
-def newest_read_cells(parsed: DataFrame, keep_bare: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cells of every board's newest readable read, with titles.
-
-    Returns (cells, item pages, read summaries).  Only page flags take part in
-    choosing the reads; the items of the chosen pages are exploded once.
-    """
-    pages = P.item_pages(parsed)
-    summary = P.read_summary(pages)
-    newest = P.newest_reads(summary)
-    kept = P.kept_pages(pages, newest)
-    cells = P.explode_cells(P.explode_items(kept), keep_bare)
-    titled = P.resolve_titles(cells, P.read_columns(pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")))
-    return titled, pages, summary
-
-
 def scan_board_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items of each board's newest readable read, in page order, not de-duplicated."""
-    pages = P.item_pages(_parsed(spark, data_dir))
-    newest = P.newest_reads(P.read_summary(pages))
-    items = P.explode_items(P.kept_pages(pages, newest))
-    return items.select(
+    return P.newest_items(_parsed(spark, data_dir)).select(
         "board_id", "fetch_id", "page_no", "position", "item_id", "item_name", "group_id", "group_title",
         F.coalesce(F.size("column_values"), F.lit(0)).cast("int").alias("n_cells"))
 
 
+def _readable_cells(parsed: DataFrame) -> DataFrame:
+    """The cells of every item page that parses and holds items, whatever its read."""
+    return P.explode_cells(P.explode_items(P.whole_pages(parsed, P.item_pages(parsed).filter(~F.col("bad")))))
+
+
 def flatten_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell of every item of every readable item page."""
-    pages = P.item_pages(_parsed(spark, data_dir)).filter(~F.col("bad"))
-    return P.explode_cells(P.explode_items(pages)).select(
+    return _readable_cells(_parsed(spark, data_dir)).select(
         "fetch_id", "board_id", "page_no", "position", "cell_no", "item_id", "item_name", "group_title",
         "column_id", "text")
 
 
 def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column ids of all readable cells resolved to titles from the read's page 1."""
-    pages = P.item_pages(_parsed(spark, data_dir))
-    cells = P.explode_cells(P.explode_items(pages.filter(~F.col("bad"))))
-    return P.resolve_titles(cells, P.read_columns(pages)).select(
-        "fetch_id", "page_no", "position", "cell_no", "column_id", "title")
+    return _readable_cells(_parsed(spark, data_dir)).select("fetch_id", "page_no", "position", "cell_no", "column_id", "title")
 
 
 def refresh_boards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,36 +64,67 @@ def refresh_boards(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     base = out_dir or f"{checkpoint_root(spark)}/tallyboard/refresh"
     parsed = _parsed(spark, data_dir)
-    cells, _, _ = newest_read_cells(parsed)
+    cells = P.explode_cells(P.newest_items(parsed))
     SnapshotTable(spark, f"{base}/quarantine").write(P.bad_pages(parsed))
-    SnapshotTable(spark, f"{base}/load_status").write(load_status_of(spark, parsed))
+    SnapshotTable(spark, f"{base}/load_status").write(load_status_of(parsed))
     table = SnapshotTable(spark, f"{base}/cells")
     return table.write(cells.select(*CELL_COLUMNS), partition_by=["board_id"]).select(*CELL_COLUMNS)
 
 
-def items_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each board's newest read pivoted wide: board, item, Item Name, Group,
-    then one text column per title in first-seen order (later cell wins)."""
-    cells, _, _ = newest_read_cells(_parsed(spark, data_dir), keep_bare=True)
-    first_seen = (
-        cells.filter("title IS NOT NULL").groupBy("title").agg(F.min(F.struct("board_id", "page_no", "position", "cell_no")).alias("_first"))
-        .orderBy("_first").select("title")
-    )
-    titles = [r["title"] for r in first_seen.collect()]
+def titles_in_order(items: DataFrame) -> list[str]:
+    """The titles of titled items in first-seen order; bounded by the widths of the boards, not by their items."""
+    seen = items.select(F.struct("board_id", "page_no", "position").alias("item"), F.posexplode("item_titles").alias("cell_no", "title"))
+    first = seen.filter("title IS NOT NULL").groupBy("title").agg(F.min(F.struct("item", "cell_no")).alias("first"))
+    return [r["title"] for r in first.orderBy("first").select("title").collect()]
+
+
+def table_of_items(items: DataFrame) -> DataFrame:
+    """Titled items as a wide table: board, item, Item Name, Group, then one text column per title.
+
+    Each cell is picked inside its item's own arrays, so nothing is shuffled.
+    Titles that differ only by case, or equal a fixed column, get a number.
+    """
     names, seen = {}, {"board_id", "fetch_id", "page_no", "position", "item_id", "item name", "group"}
-    for t in titles:
+    for t in titles_in_order(items):
         name, k = t, 2
         while name.lower() in seen:
             name, k = f"{t} ({k})", k + 1
         seen.add(name.lower())
         names[t] = name
-    key = ["board_id", "fetch_id", "page_no", "position", "item_id"]
-    aggs = [F.first("item_name").alias("Item Name"), F.first("group_title").alias("Group")]
-    for t in titles:
-        hit = F.col("title") == F.lit(t)
-        # When two column ids share a title, the later cell of the item wins.
-        aggs.append(F.max_by(F.when(hit, F.col("text")), F.when(hit, F.col("cell_no"))).alias(names[t]))
-    return cells.groupBy(*key).agg(*aggs)
+    return items.select("board_id", "fetch_id", "page_no", "position", "item_id", F.col("item_name").alias("Item Name"),
+                        F.col("group_title").alias("Group"), *[P.text_under(F.lit(t)).alias(name) for t, name in names.items()])
+
+
+def items_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each board's newest read pivoted wide: board, item, Item Name, Group,
+    then one text column per title in first-seen order (later cell wins)."""
+    return table_of_items(P.titled_items(P.newest_items(_parsed(spark, data_dir))))
+
+
+def load_boards_into(spark: SparkSession, data_dir: str, out_dir: str, terms: tuple[str, ...] = DEFAULT_TERMS) -> tuple[DataFrame, DataFrame]:
+    """Load the boards that ``terms`` find into clean, typed cells, whatever columns they have.
+
+    Writes the cells partitioned by board and the load status of these boards and
+    terms under ``out_dir``, and returns both.  A board whose newest read failed has
+    no cells and a status that says why; the other boards load as usual.
+    """
+    parsed = _parsed(spark, data_dir)
+    # As many boards at most as there are terms.
+    found = [r[0] for r in find_boards_in(board_catalog(spark, data_dir), terms).filter("board_id IS NOT NULL").select("board_id").distinct().collect()]
+    own = parsed.filter(F.col("board_id").isin(found))
+    texts = P.texts_by_title(P.titled_items(P.newest_items(own)))
+    # Class decisions and the conversion all read the texts, so they are taken out of the pages once.
+    path = f"{job_dir(spark, 'load_boards')}/texts"
+    texts.write.parquet(path)
+    typed = typed_cells(spark.read.schema(texts.schema).parquet(path))
+    cells = SnapshotTable(spark, f"{out_dir}/cells").write(typed, partition_by=["board_id"])
+    status = SnapshotTable(spark, f"{out_dir}/load_status").write(board_status(own).unionByName(missing_boards(parsed, terms)))
+    return cells, status
+
+
+def load_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cells of the deals and work-orders boards, from landed pages."""
+    return load_boards_into(spark, data_dir, job_dir(spark, "loaded_boards"))[0]
 
 
 def board_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,24 +176,22 @@ def find_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_boards_in(board_catalog(spark, data_dir))
 
 
-def load_status_of(spark: SparkSession, parsed: DataFrame, data_dir: str | None = None,
-                   terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
-    """Per board: loaded, empty or failed, with items and bad pages; plus a
-    "not configured" row for each search term that found no board."""
+def board_status(parsed: DataFrame) -> DataFrame:
+    """Per board: loaded, empty or failed, with items and bad pages."""
     pages = P.item_pages(parsed)
     summary = P.read_summary(pages)
     newest = P.newest_reads(summary, readable_only=False)
     reasons = (
         pages.join(newest.select("fetch_id"), "fetch_id", "left_semi").filter("bad OR n_errors > 0")
         .groupBy("fetch_id").agg(F.array_join(F.sort_array(F.collect_list(
-            F.struct("page_no", P.error_text(pages).alias("msg")))).getField("msg"), "; ").alias("error"))
+            F.struct("page_no", F.col("error").alias("msg")))).getField("msg"), "; ").alias("error"))
     )
     n_items = (
         P.kept_pages(pages, newest.filter(F.coalesce("readable", F.lit(False))))
-        .groupBy("fetch_id").agg(F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("n_items"))
+        .groupBy("fetch_id").agg(F.sum("n_items").alias("n_items"))
     )
     failed = F.coalesce(F.col("first_failed"), F.lit(False))
-    rows = (
+    return (
         newest.join(n_items, "fetch_id", "left").join(reasons, "fetch_id", "left")
         .select(
             F.lit(None).cast("string").alias("term"), "board_id", "fetch_id",
@@ -190,21 +202,29 @@ def load_status_of(spark: SparkSession, parsed: DataFrame, data_dir: str | None
             F.when(failed | (F.col("n_bad_pages") > 0),
                    F.coalesce(F.col("error"), F.lit("page 1 failed"))).alias("error"))
     )
+
+
+def missing_boards(parsed: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
+    """A "not configured" row for each search term that no listed board's name contains."""
     listings = parsed.filter((F.col("request") == "boards") & ~F.col("unparsable"))
     newest_listing = listings.orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc()).limit(1)
     catalog = newest_listing.select(F.posexplode("r.data.boards").alias("_p", "b")).select(
         F.col("b.id").alias("board_id"), F.col("b.name").alias("name"), (F.col("_p") + 1).alias("position"))
-    missing = find_boards_in(catalog, terms).filter(F.col("board_id").isNull()).select(
+    return find_boards_in(catalog, terms).filter(F.col("board_id").isNull()).select(
         "term", F.lit(None).cast("string").alias("board_id"), F.lit(None).cast("bigint").alias("fetch_id"),
         F.lit("not configured").alias("status"), F.lit(0).cast("bigint").alias("n_items"),
         F.lit(0).cast("bigint").alias("n_bad_pages"),
         F.concat(F.lit("no board name contains '"), F.col("term"), F.lit("'")).alias("error"))
-    return rows.unionByName(missing)
+
+
+def load_status_of(parsed: DataFrame, terms: tuple[str, ...] = DEFAULT_TERMS) -> DataFrame:
+    """The status of every board, and of every search term that found none."""
+    return board_status(parsed).unionByName(missing_boards(parsed, terms))
 
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each board's newest read loaded, was empty or failed."""
-    return load_status_of(spark, _parsed(spark, data_dir))
+    return load_status_of(_parsed(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, as_of=None, ttl_seconds: int = 300) -> DataFrame:
@@ -216,8 +236,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str, as_of=None, ttl_seconds:
         as_of_col = F.lit(parsed.agg(F.max("fetched_at")).collect()[0][0]).cast("timestamp_ntz")
     pages = P.item_pages(parsed.filter(F.col("fetched_at") <= as_of_col))
     newest = P.newest_reads(P.read_summary(pages))
-    age = F.floor(
-        F.unix_micros(as_of_col.cast("timestamp")) / 1e6 - F.unix_micros(F.col("read_at").cast("timestamp")) / 1e6)
+    # Both times are without a zone, so a clock change between them does not count.
+    age = F.floor((as_of_col - F.col("read_at")).cast("interval second").cast("decimal(18,6)"))
     return newest.select(
         "board_id", "fetch_id", F.col("read_at").alias("fetched_at"), F.col("n_pages").cast("bigint"),
         age.cast("bigint").alias("age_seconds"),
@@ -236,13 +256,12 @@ def page_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(F.struct("board_id", "request"), F.col("page_no")).alias("_first"),
     )
     parsed = _parsed(spark, data_dir)
-    pp = P.distinct_pages(parsed)
-    flags = pp.groupBy("fetch_id").agg(
+    flags = P.page_flags(parsed).groupBy("fetch_id").agg(
         F.count("*").alias("n_pages"),
         F.count_if("unparsable").alias("n_unparsable"),
         F.count_if(~F.col("unparsable") & (F.col("n_errors") > 0)).alias("n_errors"),
         F.count_if(F.col("request").isin(*P.ITEM_REQUESTS) & ~F.col("unparsable") & (F.col("n_errors") == 0)
-                   & F.col("items").isNull()).alias("n_no_items"),
+                   & F.col("n_items").isNull()).alias("n_no_items"),
     )
     SnapshotTable(spark, job_dir(spark, "quarantine/bad_pages")).write(P.bad_pages(parsed))
     return per_row.join(flags, "fetch_id").select(
@@ -261,25 +280,13 @@ def api_revenue_by_sector(spark: SparkSession, data_dir: str, term: str = "deal"
     """
     parsed = _parsed(spark, data_dir)
     found = find_boards_in(board_catalog(spark, data_dir), (term,)).filter(F.col("board_id").isNotNull())
-    cells, pages, _ = newest_read_cells(parsed)
-    board_cells = cells.join(found.select("board_id"), "board_id", "left_semi")
-    titles = [r["title"] for r in
-              board_cells.groupBy("title").agg(F.min(F.struct("page_no", "position", "cell_no")).alias("f"))
-              .orderBy("f").collect()]
+    items = P.titled_items(P.newest_items(parsed)).join(F.broadcast(found.select("board_id")), "board_id", "left_semi")
+    titles = titles_in_order(items)
     sector_t = "Sector" if "Sector" in titles else bind_role(titles, "sector")
     value_t = "Deal Value" if "Deal Value" in titles else bind_role(titles, "value")
-    schema = "sector string, revenue double, n_deals bigint, rank int"
     if sector_t is None:
-        return spark.createDataFrame([], schema)
-
-    def cell(title: str | None):
-        if title is None:
-            return F.lit(None).cast("string")
-        hit = F.col("title") == F.lit(title)
-        return F.max_by(F.when(hit, F.col("text")), F.when(hit, F.col("cell_no")))
-
-    items = board_cells.groupBy("fetch_id", "page_no", "position").agg(
-        cell(sector_t).alias("sector_raw"), cell(value_t).alias("value_raw"))
+        return spark.createDataFrame([], "sector string, revenue double, n_deals bigint, rank int")
+    items = items.select(P.text_under(F.lit(sector_t)).alias("sector_raw"), P.text_under(F.lit(value_t).cast("string")).alias("value_raw"))
     deals = items.select(normalize_sector(strip_ws("sector_raw")).alias("sector"),
                          parse_money(strip_ws("value_raw")).alias("value"))
     grouped = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.text import strip_ws
 from tallyboard.operators import profile
 from tallyboard.operators import report as R
+from tallyboard.operators import summary as S
 from tallyboard.plans import api_jobs, jobs
 from tallyboard.plans.prepared import prepare, table_path
 from tallyboard.sources.storage import _fs, job_dir
@@ -28,13 +29,34 @@ def takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
                        jobs.active_work_count(spark, data_dir))
 
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
-
-
-def report_lines(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The dated leadership report as numbered lines with their figures."""
-    as_of = as_of or dt.date.today()
+def metric_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables behind the report.  Each cleaned board is read once, for a small summary that all tables come from."""
+    work_dir, boards = job_dir(spark, "report_summaries"), {}
+    for source, names in (("deals", ("stage", "sector")), ("work_orders", ("status", "client"))):
+        clean = prepare(spark, data_dir, source).clean
+        roles = jobs.roles_of(clean)
+        found = S.board_summary(clean, {n: roles[n] for n in names}, roles["value"] if source == "deals" else None,
+                                roles["status"] if source == "work_orders" else None)
+        found.write.parquet(f"{work_dir}/{source}")
+        boards[source] = spark.read.schema(found.schema).parquet(f"{work_dir}/{source}")
+    deals, work = boards["deals"], boards["work_orders"]
+    active = S.active_work_count(work)
+    return {
+        "deal_totals": S.deal_totals(deals),
+        "stage_distribution": S.stage_distribution(deals),
+        "sector_counts": S.label_counts(deals, "sector"),
+        "revenue_by_sector": S.revenue_by_sector(deals),
+        "status_counts": S.label_counts(work, "status"),
+        "top_clients": S.label_counts(work, "client", k=10),
+        "active_work_count": active,
+        "board_quality_flags": R.union_all([S.quality_flags(boards[s], s) for s in jobs.SOURCES]),
+        "takeaways": R.takeaways(S.top_stage_by_value(deals), S.top_sector_by_count(deals), active),
+    }
+
+
+def report_lines(tables: dict[str, DataFrame], status: DataFrame, as_of: dt.date) -> DataFrame:
+    """The dated leadership report as numbered lines with their figures, from its metric tables and the load status."""
+    spark = status.sparkSession
     title = spark.range(1).select(
         F.lit("title").alias("section"), F.lit("title").alias("kind"), F.lit(None).cast("string").alias("subject"),
         F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("double").alias("amount"),
@@ -42,12 +64,12 @@ def report_lines(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
         F.concat(F.lit("# Boards on "), F.date_format(F.lit(as_of), "MMMM dd, yyyy")).alias("line"),
         F.lit(0.0).alias("_o"))
     parts = [(0, title)]
-    deals = prepare(spark, data_dir, "deals").clean
-    if _is_empty(deals):
+    rows = {r["source"]: r["n_rows"] for r in tables["board_quality_flags"].filter("board_id IS NULL").collect()}
+    if not rows["deals"]:
         parts.append((1, R.lines(spark.range(1), "deals", "placeholder", F.lit(0),
                                  line=F.lit("The deal board is empty."))))
     else:
-        t = jobs.deal_totals(spark, data_dir)
+        t = tables["deal_totals"]
         parts += [
             (1, R.lines(t, "deals", "n_deals", F.lit(0), n="n_deals",
                         line=F.concat(F.lit("- Deals: "), F.col("n_deals").cast("string")))),
@@ -55,34 +77,33 @@ def report_lines(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
                         line=F.concat(F.lit("- Sum of deal values: "), R.rupees(F.col("total_value"))))),
             (1, R.lines(t, "deals", "avg_value", F.lit(2), amount="avg_value",
                         line=F.concat(F.lit("- Mean value of a deal: "), R.rupees(F.col("avg_value"))))),
-            (2, R.lines(jobs.stage_distribution(spark, data_dir), "deals", "stage", "rank", subject="stage", n="n",
+            (2, R.lines(tables["stage_distribution"], "deals", "stage", "rank", subject="stage", n="n",
                         pct="pct", line=F.concat(F.lit("| "), F.col("stage"), F.lit(" | "), F.col("n").cast("string"),
                                                  F.lit(" | "), R.percent(F.col("pct")), F.lit(" |")))),
-            (3, R.lines(jobs.sector_counts(spark, data_dir), "deals", "sector", "rank", subject="sector", n="n",
+            (3, R.lines(tables["sector_counts"], "deals", "sector", "rank", subject="sector", n="n",
                         line=F.concat(F.lit("| "), F.col("sector"), F.lit(" | "), F.col("n").cast("string"),
                                       F.lit(" |")))),
-            (4, R.lines(jobs.revenue_by_sector(spark, data_dir), "deals", "sector_revenue", "rank",
+            (4, R.lines(tables["revenue_by_sector"], "deals", "sector_revenue", "rank",
                         subject="sector", n="n_deals", amount="revenue",
                         line=F.concat(F.lit("| "), F.col("sector"), F.lit(" | "), R.rupees(F.col("revenue")),
                                       F.lit(" |")))),
         ]
-    work = prepare(spark, data_dir, "work_orders").clean
-    if _is_empty(work):
+    if not rows["work_orders"]:
         parts.append((5, R.lines(spark.range(1), "operations", "placeholder", F.lit(0),
                                  line=F.lit("The work-order board is empty."))))
     else:
-        n_work = work.agg(F.count("*").alias("n"))
+        n_work = tables["active_work_count"].select(F.col("n_total").alias("n"))
         parts += [
             (5, R.lines(n_work, "operations", "n_work_orders", F.lit(0), n="n",
                         line=F.concat(F.lit("- Work orders: "), F.col("n").cast("string")))),
-            (6, R.lines(jobs.status_counts(spark, data_dir), "operations", "status", "rank", subject="status",
+            (6, R.lines(tables["status_counts"], "operations", "status", "rank", subject="status",
                         n="n", line=F.concat(F.lit("| "), F.col("status"), F.lit(" | "), F.col("n").cast("string"),
                                              F.lit(" |")))),
-            (7, R.lines(jobs.top_clients(spark, data_dir), "operations", "client", "rank", subject="client", n="n",
+            (7, R.lines(tables["top_clients"], "operations", "client", "rank", subject="client", n="n",
                         line=F.concat(F.lit("| "), F.col("client"), F.lit(" | "), F.col("n").cast("string"),
                                       F.lit(" |")))),
         ]
-    flags = R.union_all([profile.whole_table_quality(prepare(spark, data_dir, s).clean, s) for s in jobs.SOURCES])
+    flags = tables["board_quality_flags"].filter("board_id IS NULL")
     label = F.when(F.col("source") == "deals", "Deals").otherwise("Work Orders")
     issues = flags.filter(F.col("flag") != "ok")
     issue_lines = R.lines(
@@ -95,13 +116,12 @@ def report_lines(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
         issues.agg(F.count("*").alias("k")).filter("k = 0"), "quality", "quality_ok", F.lit(0),
         line=F.lit("- Both boards are filled in well enough."))
     parts += [(8, issue_lines), (8, ok_line)]
-    tk = takeaways(spark, data_dir)
     parts.append((9, R.lines(
-        tk, "takeaways", F.col("kind"), "line_no", subject="subject",
+        tables["takeaways"], "takeaways", F.col("kind"), "line_no", subject="subject",
         n=F.when(F.col("kind").isin("top_sector", "active"), F.col("metric")),
         amount=F.when(F.col("kind") == "top_stage", F.col("metric")),
         line=F.concat(F.lit("- "), F.col("line")))))
-    status = api_jobs.load_status(spark, data_dir).filter(F.col("status") != "loaded")
+    status = status.filter(F.col("status") != "loaded")
     who = F.coalesce(F.col("board_id"), F.concat(F.lit("search '"), F.col("term"), F.lit("'")))
     parts.append((10, R.lines(
         status, "load", "load_problem", F.lit(0), subject=F.coalesce("board_id", "term"), n="n_bad_pages",
@@ -187,18 +207,6 @@ def assemble_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.select("conv_id", "turn", "question", prompt.alias("prompt"))
 
 
-METRIC_TABLES = {
-    "deal_totals": jobs.deal_totals,
-    "stage_distribution": jobs.stage_distribution,
-    "sector_counts": jobs.sector_counts,
-    "revenue_by_sector": jobs.revenue_by_sector,
-    "status_counts": jobs.status_counts,
-    "top_clients": jobs.top_clients,
-    "board_quality_flags": jobs.board_quality_flags,
-    "takeaways": takeaways,
-}
-
-
 #: What the file puts above the first line of a section or table.
 HEADINGS = {
     "n_deals": "## Deals",
@@ -233,10 +241,12 @@ def save_report(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date
     """
     as_of = as_of or dt.date.today()
     run = f"{out_dir.rstrip('/')}/{dt.datetime.now():%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
-    report_lines(spark, data_dir, as_of).write.parquet(f"{run}/lines")
+    tables = {}
+    for name, table in metric_tables(spark, data_dir).items():
+        table.write.parquet(f"{run}/metrics/{name}")
+        tables[name] = spark.read.schema(table.schema).parquet(f"{run}/metrics/{name}")
+    report_lines(tables, api_jobs.load_status(spark, data_dir), as_of).write.parquet(f"{run}/lines")
     lines = spark.read.parquet(f"{run}/lines")
-    for name, fn in METRIC_TABLES.items():
-        fn(spark, data_dir).write.parquet(f"{run}/metrics/{name}")
     staging = f"{run}/_staging"
     with_headings(lines).coalesce(1).sortWithinPartitions("line_no").select("line").write.text(staging)
     fs, staging_path = _fs(spark, staging)

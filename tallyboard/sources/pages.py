@@ -32,6 +32,8 @@ RESPONSE_SCHEMA = (
 
 ITEM_REQUESTS = ("items", "next_items")
 PAGE_KEY = ["fetch_id", "page_no"]
+#: Most chosen pages whose keys and titles, about 1 KB each, are sent to every task.
+SENT_PAGES = 100_000
 
 
 def _first(arr: Column) -> Column:
@@ -43,8 +45,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     ``unparsable``: not valid JSON.  ``n_errors``: entries of ``errors``.
     ``items``: the page's item array for item requests (first-page or
-    later-page envelope), null when absent.  ``has_board``: ``data.boards[0]``
-    exists.
+    later-page envelope), null when absent, and ``n_items`` its length.
+    ``has_board``: ``data.boards[0]`` exists.  ``error``: a readable reason, null
+    for a good page.  ``page_row`` tells apart rows that landed twice, so that
+    reads can be chosen by flags alone and items are never moved for it.
     """
     r = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = pages.select("fetch_id", "board_id", "request", "fetched_at", "page_no", r.alias("r"),
@@ -58,14 +62,26 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("request") == "items", board0.getField("items_page").getField("cursor"))
         .when(F.col("request") == "next_items", F.col("r.data.next_items_page.cursor"))
     )
-    return parsed.select(
+    flagged = parsed.select(
         "*",
         (F.col("_blank") | F.col("r._corrupt").isNotNull()).alias("unparsable"),
         cursor.alias("cursor"),
         F.coalesce(F.size("r.errors"), F.lit(0)).alias("n_errors"),
         items.alias("items"),
+        F.when(items.isNotNull(), F.size(items)).alias("n_items"),
         board0.isNotNull().alias("has_board"),
+        F.monotonically_increasing_id().alias("page_row"),
     ).drop("_blank")
+    return flagged.withColumn("error", _error_text())
+
+
+def _error_text() -> Column:
+    messages = F.array_join(F.transform("r.errors", lambda e: e.getField("message")), "; ")
+    return (
+        F.when(F.col("unparsable"), F.format_string("page %d is not valid JSON", F.col("page_no")))
+        .when(F.col("n_errors") > 0, messages)
+        .when(F.col("request").isin(*ITEM_REQUESTS) & F.col("n_items").isNull(), F.format_string("page %d holds no items", F.col("page_no")))
+    )
 
 
 def slim_response(r: Column) -> Column:
@@ -74,19 +90,20 @@ def slim_response(r: Column) -> Column:
     return F.struct(F.struct(boards.alias("boards")).alias("data"), r.getField("errors").alias("errors"))
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Rows landed twice (equal in fetch_id and page_no) count once.
+def page_flags(parsed: DataFrame) -> DataFrame:
+    """The flags of every landed page, without its contents; pages landed twice count once.
 
     Copies share their key, so the clustering is on the page key and no read,
     however long, is ever gathered into one task.
     """
-    return pages.dropDuplicates(PAGE_KEY)
+    return parsed.select("fetch_id", "board_id", "request", "fetched_at", "page_no", "page_row", "unparsable", "n_errors", "n_items",
+                         "has_board", "error").dropDuplicates(PAGE_KEY)
 
 
 def item_pages(parsed: DataFrame) -> DataFrame:
-    """Parsed, de-duplicated item pages with a ``bad`` flag (unparsable or no items)."""
-    return distinct_pages(parsed.filter(F.col("request").isin(*ITEM_REQUESTS))).withColumn(
-        "bad", F.col("unparsable") | F.col("items").isNull())
+    """Flags of the item pages, with ``bad`` for those that are unparsable or hold no items."""
+    return page_flags(parsed.filter(F.col("request").isin(*ITEM_REQUESTS))).withColumn(
+        "bad", F.col("unparsable") | F.col("n_items").isNull())
 
 
 def read_summary(pages: DataFrame) -> DataFrame:
@@ -117,74 +134,94 @@ def newest_reads(summary: DataFrame, readable_only: bool = True) -> DataFrame:
 
 
 def kept_pages(pages: DataFrame, reads: DataFrame) -> DataFrame:
-    """Pages of the given reads that count: below each read's cut-off."""
+    """Flags of the pages of the given reads that count: below each read's cut-off."""
     r = reads.select("fetch_id", "cutoff")
     return pages.join(r, "fetch_id").filter(F.col("cutoff").isNull() | (F.col("page_no") < F.col("cutoff")))
 
 
+def read_titles(parsed: DataFrame) -> DataFrame:
+    """``fetch_id`` and ``titles``, the map from column id to title of each read's
+    page-1 metadata; the later entry wins when two share an id."""
+    first = parsed.filter(F.col("request").isin(*ITEM_REQUESTS) & (F.col("page_no") == 1) & ~F.col("unparsable"))
+    cols = first.select("fetch_id", F.posexplode(_first(F.col("r.data.boards")).getField("columns")).alias("_p", "c"))
+    return (
+        cols.filter("c.id IS NOT NULL").groupBy("fetch_id", F.col("c.id").alias("id")).agg(F.max_by("c.title", "_p").alias("title"))
+        .groupBy("fetch_id").agg(F.map_from_entries(F.collect_list(F.struct("id", "title"))).alias("titles"))
+    )
+
+
+def whole_pages(parsed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen pages with their items and the titles of their read.
+
+    Items stay where they are: the chosen rows, one per page of up to 500 items,
+    go to them.  Only beyond ``SENT_PAGES`` chosen pages are both sides shuffled.
+    """
+    rows = chosen.select("fetch_id", "page_row").join(read_titles(parsed), "fetch_id", "left").drop("fetch_id")
+    few = chosen.limit(SENT_PAGES + 1).count() <= SENT_PAGES
+    return parsed.select("fetch_id", "board_id", "page_no", "page_row", "items").join(F.broadcast(rows) if few else rows, "page_row")
+
+
 def explode_items(pages: DataFrame) -> DataFrame:
-    """One row per item of each page, ``position`` 1-based within the page."""
+    """One row per item of each whole page, ``position`` 1-based within the page."""
     return pages.select(
-        "fetch_id", "board_id", "page_no", F.posexplode("items").alias("_pos", "item")
+        "fetch_id", "board_id", "page_no", "titles", F.posexplode("items").alias("_pos", "item")
     ).select(
-        "fetch_id", "board_id", "page_no", (F.col("_pos") + 1).cast("int").alias("position"),
+        "fetch_id", "board_id", "page_no", "titles", (F.col("_pos") + 1).cast("int").alias("position"),
         F.col("item.id").alias("item_id"), F.col("item.name").alias("item_name"),
         F.col("item.group.id").alias("group_id"), F.col("item.group.title").alias("group_title"),
         F.col("item.column_values").alias("column_values"),
     )
 
 
-def explode_cells(items: DataFrame, keep_bare: bool = False) -> DataFrame:
-    """One row per cell; empty text becomes null, other text is kept as given.
+def explode_cells(items: DataFrame) -> DataFrame:
+    """One row per cell with its column's title; empty text becomes null, other text is kept as given.
 
-    With ``keep_bare`` an item without cells keeps one row of null cell columns.
+    An id without metadata is its own title.
     """
-    explode = F.posexplode_outer if keep_bare else F.posexplode
     return items.select(
-        "fetch_id", "board_id", "page_no", "position", "item_id", "item_name", "group_title",
-        explode("column_values").alias("_c", "cell"),
+        "fetch_id", "board_id", "page_no", "position", "item_id", "item_name", "group_title", "titles",
+        F.posexplode("column_values").alias("_c", "cell"),
     ).select(
         "fetch_id", "board_id", "page_no", "position", (F.col("_c") + 1).cast("int").alias("cell_no"),
         "item_id", "item_name", "group_title", F.col("cell.id").alias("column_id"),
+        F.coalesce(F.try_element_at("titles", F.col("cell.id")), F.col("cell.id")).alias("title"),
         F.nullif(F.col("cell.text"), F.lit("")).alias("text"),
     )
 
 
-def read_columns(pages: DataFrame) -> DataFrame:
-    """Column metadata of each read (its page-1 ``columns``): fetch_id,
-    column_id, title, with the later entry winning when two share an id."""
-    first = pages.filter((F.col("page_no") == 1) & ~F.col("unparsable"))
-    cols = first.select(
-        "fetch_id", F.posexplode(_first(F.col("r.data.boards")).getField("columns")).alias("_p", "c"))
-    return cols.groupBy("fetch_id", F.col("c.id").alias("column_id")).agg(
-        F.max_by(F.col("c.title"), F.col("_p")).alias("title"))
+def titled_items(items: DataFrame) -> DataFrame:
+    """Items with ``item_titles``, the titles that their cells carry in cell order, and ``item_texts`` beside them."""
+    title = F.transform("column_values.id", lambda i: F.coalesce(F.try_element_at("titles", i), i))
+    return items.withColumn("item_titles", title).withColumn("item_texts", F.col("column_values.text")).drop("column_values", "titles")
 
 
-def resolve_titles(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """Cell column ids replaced by titles; an id without metadata keeps itself."""
-    return cells.join(columns, ["fetch_id", "column_id"], "left").withColumn(
-        "title", F.coalesce(F.col("title"), F.col("column_id")))
+def text_under(title: Column) -> Column:
+    """The text of a titled item under ``title``: of cells that share it the last one counts, and empty text is null."""
+    return F.nullif(F.get(F.reverse("item_texts"), (F.array_position(F.reverse("item_titles"), title) - 1).cast("int")), F.lit(""))
 
 
-def error_text(pages: DataFrame) -> Column:
-    """A readable reason for one bad page."""
-    msgs = F.array_join(F.transform("r.errors", lambda e: e.getField("message")), "; ")
+def texts_by_title(items: DataFrame) -> DataFrame:
+    """One row per titled item and title among its cells, with the text under it."""
     return (
-        F.when(F.col("unparsable"), F.format_string("page %d is not valid JSON", F.col("page_no")))
-        .when(F.col("n_errors") > 0, msgs)
-        .when(F.col("items").isNull(), F.format_string("page %d holds no items", F.col("page_no")))
+        items.withColumn("title", F.explode(F.array_distinct("item_titles"))).filter("title IS NOT NULL")
+        .select("board_id", "page_no", "position", "item_id", "item_name", "title", text_under(F.col("title")).alias("text"))
     )
 
 
+def newest_items(parsed: DataFrame) -> DataFrame:
+    """Items of every board's newest readable read."""
+    pages = item_pages(parsed)
+    return explode_items(whole_pages(parsed, kept_pages(pages, newest_reads(read_summary(pages)))))
+
+
 def bad_pages(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: unparsable, error or item-less pages with a reason."""
     reason = (
         F.when(F.col("unparsable"), "unparsable")
         .when(F.col("n_errors") > 0, "error")
-        .when(F.col("request").isin(*ITEM_REQUESTS) & F.col("items").isNull(), "no_items")
+        .when(F.col("request").isin(*ITEM_REQUESTS) & F.col("n_items").isNull(), "no_items")
     )
     return (
-        distinct_pages(parsed).withColumn("reason", reason).filter(F.col("reason").isNotNull())
-        .select("fetch_id", "board_id", "request", "page_no", "fetched_at", "reason",
-                error_text(parsed).alias("detail"))
+        page_flags(parsed).withColumn("reason", reason).filter(F.col("reason").isNotNull())
+        .select("fetch_id", "board_id", "request", "page_no", "fetched_at", "reason", F.col("error").alias("detail"))
     )

@@ -53,11 +53,11 @@ def test_load_status_of_broken_reads(spark):
     rows = [(1, "1", "items", at, 1, ""), (2, "2", "items", at, 1, json.dumps(first)), (2, "2", "next_items", at, 2, json.dumps(both)),
             (3, "3", "next_items", at, 2, json.dumps(both))]
     parsed = P.parse_pages(spark.createDataFrame(rows, "fetch_id long, board_id string, request string, fetched_at timestamp, page_no int, body string"))
-    got = {r.board_id: r for r in api_jobs.load_status_of(spark, parsed).where("board_id IS NOT NULL").collect()}
+    got = {r.board_id: r for r in api_jobs.load_status_of(parsed).where("board_id IS NOT NULL").collect()}
     assert got["1"].status == "failed" and got["1"].n_bad_pages == 1
     assert (got["2"].status, got["2"].n_items, got["2"].n_bad_pages, got["2"].error) == ("loaded", 2, 1, "slow down")
     assert "3" in got
-    bare = api_jobs.newest_read_cells(parsed, keep_bare=True)[0]
+    bare = P.newest_items(parsed)
     assert bare.where("board_id = '2'").count() == 2
 
 

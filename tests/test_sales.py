@@ -136,3 +136,25 @@ def test_column_drift_skips_broken_responses_and_crosses_days(spark):
     got = {(r["fetch_id"], r["column_id"], r["change"], r["from_title"], r["to_title"]) for r in history.column_drift(df).collect()}
     assert got == {(3, "a", "retitled", "A", "a"), (4, "b", "removed", None, None), (4, "c", "added", None, "C"),
                    (5, "a", "removed", "a", None), (5, "c", "removed", "C", None)}
+
+
+def test_dates_count_one_by_one_where_most_of_a_column_does_not_parse(spark, sf001):
+    """Made-up boards on which two thirds of the dates read TBD, so that their columns stay text."""
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, dates in (("deal_board", ["close_date"]), ("work_order_board", ["start_date", "end_date"])):
+        board = spark.read.parquet(f"{sf001}/{name}.parquet")
+        board = board.withColumns({c: F.when(F.col("item_id") % 3 > 0, "TBD").otherwise(F.lit("05/03/2026")) for c in dates})
+        board.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    deals = jobs.clean_deals_table(spark, folder)
+    assert dict(deals.dtypes)["close_date"] == "string"
+    dated = deals.filter("item_id % 3 = 0").count()
+    found = jobs.revenue_by_period(spark, folder).collect()
+    assert [(r["period"], r["n"]) for r in found] == [(day("2026-03-01"), dated)]
+    assert [r["period"] for r in jobs.work_orders_by_period(spark, folder).collect()] == [day("2026-03-01")]
+    forecast = sales_jobs.deal_forecast_by_stage(spark, folder)
+    assert {r[0] for r in forecast.select("period").distinct().collect()} == {None, day("2026-03-01")}
+    assert sales_jobs.overdue_work_orders(spark, folder).agg(F.sum("n_overdue")).first()[0] > 0
+    follow_up = sales_jobs.won_deal_follow_up(spark, folder)
+    assert follow_up.filter("close_date IS NULL AND work_item_id IS NOT NULL").isEmpty() and not follow_up.filter("lag_days = 0").isEmpty()
