@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.near_copies import WordHashes, components
 from tallyboard.llm.tables import Scratch, texts_of
+from tallyboard.llm.vocabulary import forget_words
 
 #: Two documents with a similarity of 0.8 share no band with a chance of 8 in a million.
 BANDS, ROWS = 64, 8
@@ -77,6 +78,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n`` (size of its shingle set), ``key`` and ``check`` (equal for equal sets), ``bands`` and ``bits``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -102,6 +104,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and ``shingles``, the sorted hashes of its shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -172,7 +175,8 @@ def near_copies(docs: DataFrame, scratch: Scratch, width: int = 4, percent: int
     member = blocks.select(F.col("component").alias("block"), F.col("node").alias("doc_id")).union(blocks.select("component", "component")).distinct()
     member = scratch.keep(member.join(every.select("doc_id", "n", "bits").dropDuplicates(["doc_id"]), "doc_id"), "members")
     sizes = member.groupBy("block").agg(F.ceil(F.sum("n") / PART).cast("int").alias("parts"), F.count("*").alias("docs"))
-    own_sets = shingle_sets(texts_of(docs).join(member.select("doc_id"), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"])
+    # Members grow with the documents, so they are never broadcast to find their texts.
+    own_sets = shingle_sets(texts_of(docs).join(member.select("doc_id").hint("merge"), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"])
     placed = scratch.keep(
         member.join(sizes, "block").join(own_sets, "doc_id")
         .select("block", "parts", "doc_id", "bits", "shingles", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),

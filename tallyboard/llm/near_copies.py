@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.tables import Scratch, give_ids, texts_of
+from tallyboard.llm.vocabulary import forget_words
 
 WORDS = 5
 #: Share of the hash range that the first step looks at; it can rule out documents while above a quarter.
@@ -78,6 +79,7 @@ def shingle_sets(docs: DataFrame, share: float = 1.0) -> DataFrame:
     top = int(-(1 << 63) + share * (1 << 64)) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):

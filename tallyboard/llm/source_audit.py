@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,74 +32,86 @@ STRIPE = "lang string, term string, docs long, sources array<string>, counts arr
 
 
 def terms(text: str) -> list[bytes]:
-    return text.encode().translate(_TERM_BYTES).split(b" ")
+    return text.encode().translate(_TERM_BYTES).split()
 
 
-def _stripes(rows: list[tuple[str, str, int, dict[str, int]]]) -> pa.RecordBatch:
-    lang, term, docs, counts = zip(*rows, strict=True) if rows else ((), (), (), ())
-    ends = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
+def _stripes(lang: str, docs: Counter, of_source: dict[str, Counter]) -> pa.RecordBatch:
+    """The stripes of a language: for each term its documents, and the sources that hold it with their counts."""
+    place = {term: i for i, term in enumerate(docs)}
+    at = np.concatenate([np.zeros(0, np.int64), *[np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in of_source.values()]])
+    counts = np.concatenate([np.zeros(0, np.int64), *[np.fromiter(c.values(), np.int64, len(c)) for c in of_source.values()]])
+    source = np.repeat(np.arange(len(of_source)), [len(c) for c in of_source.values()])
+    order = np.argsort(at, kind="stable")
+    ends = pa.array(np.cumsum(np.append(0, np.bincount(at, minlength=len(docs)))), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array(lang, pa.string()), pa.array(term, pa.string()), pa.array(docs, pa.int64()),
-         pa.ListArray.from_arrays(ends, pa.array([s for c in counts for s in c], pa.string())),
-         pa.ListArray.from_arrays(ends, pa.array([n for c in counts for n in c.values()], pa.int64()))],
+        [pa.array([lang] * len(docs), pa.string()), pa.array(list(docs), pa.binary()).cast(pa.string()), pa.array(list(docs.values()), pa.int64()),
+         pa.ListArray.from_arrays(ends, pa.array(list(of_source), pa.string()).take(pa.array(source[order]))),
+         pa.ListArray.from_arrays(ends, pa.array(counts[order]))],
         ["lang", "term", "docs", "sources", "counts"])
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole documents to stripes; the same term leaves a task again only after its table was full."""
-    stripes: dict[tuple[str, bytes], list] = {}
-    held = 0
+    """Whole documents to stripes; the same term leaves a task again only after its table was full.
+
+    The table has a row for each term and a column for each source, held as one
+    hash table per column.
+    """
+    docs: dict[str, Counter] = defaultdict(Counter)
+    counts: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
 
     def spill() -> Iterator[pa.RecordBatch]:
-        rows = [(lang, term.decode(), docs, counts) for (lang, term), (docs, counts) in stripes.items()]
-        stripes.clear()
-        for at in range(0, len(rows), 20_000):
-            yield _stripes(rows[at:at + 20_000])
+        for lang in docs:
+            stripes = _stripes(lang, docs[lang], counts[lang])
+            for at in range(0, stripes.num_rows, 20_000):
+                yield stripes.slice(at, 20_000)
+        docs.clear()
+        counts.clear()
 
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500).to_pydict()
-            of_group: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
                 found = terms(text)
-                count, docs = of_group[lang, source]
-                count.update(found)
-                docs.update(set(found))
-            for (lang, source), (count, docs) in of_group.items():
-                for term, n in count.items():
-                    stripe = stripes.get((lang, term))
-                    if stripe is None:
-                        if term:
-                            stripes[lang, term] = [docs[term], {source: n}]
-                            held += 1
-                        continue
-                    stripe[0] += docs[term]
-                    own = stripe[1]
-                    held += source not in own
-                    own[source] = own.get(source, 0) + n
-            if held > HELD:
+                counts[lang][source].update(found)
+                docs[lang].update(set(found))
+            if sum(len(c) for of_source in counts.values() for c in of_source.values()) > HELD:
                 yield from spill()
-                held = 0
     yield from spill()
 
 
-def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One stripe per term from rows sorted by language and term."""
-    key, docs, counts = None, 0, {}
+def merge(batches: Iterator[pa.RecordBatch], min_docs: int = 0) -> Iterator[pa.RecordBatch]:
+    """One stripe per term from rows sorted by language and term, for terms in at least ``min_docs`` documents.
+
+    All rows of a batch are added up at once.  The last term of a batch may go on in
+    the next one, so its stripe is put before that.
+    """
+    kept = _stripes("", Counter(), {})
     for batch in batches:
-        done = []
-        rows = batch.to_pydict()
-        for lang, term, n, sources, own in zip(*(rows[c] for c in ("lang", "term", "docs", "sources", "counts")), strict=True):
-            if (lang, term) != key:
-                if key:
-                    done.append((*key, docs, counts))
-                key, docs, counts = (lang, term), 0, {}
-            docs += n
-            for source, count in zip(sources, own, strict=True):
-                counts[source] = counts.get(source, 0) + count
-        yield _stripes(done)
-    if key:
-        yield _stripes([(*key, docs, counts)])
+        if batch.num_rows:
+            merged = _merged(pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0])
+            kept = merged.slice(merged.num_rows - 1)
+            done = merged.slice(0, merged.num_rows - 1)
+            yield done.filter(pc.greater_equal(done.column("docs"), min_docs))
+    yield kept.filter(pc.greater_equal(kept.column("docs"), min_docs))
+
+
+def _merged(rows: pa.RecordBatch) -> pa.RecordBatch:
+    lang, term = rows.column("lang"), rows.column("term")
+    new = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.append(True, new))
+    stripe = np.repeat(np.cumsum(np.append(0, new)), rows.column("sources").value_lengths().to_numpy())
+    sources = rows.column("sources").flatten().dictionary_encode()
+    width = len(sources.dictionary)
+    place = stripe * width + sources.indices.to_numpy()
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    counts = np.add.reduceat(rows.column("counts").flatten().to_numpy()[order], first)
+    ends = pa.array(np.searchsorted(place[first], np.arange(len(starts) + 1) * width), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [lang.take(pa.array(starts)), term.take(pa.array(starts)), pa.array(np.add.reduceat(rows.column("docs").to_numpy(), starts)),
+         pa.ListArray.from_arrays(ends, sources.dictionary.take(pa.array(place[first] % width))), pa.ListArray.from_arrays(ends, pa.array(counts))],
+        ["lang", "term", "docs", "sources", "counts"])
 
 
 def probability(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -128,8 +141,8 @@ def divergences(docs: DataFrame, scratch: Scratch, min_docs: int = 10, top: int
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     stripes = named.mapInArrow(fold, STRIPE)
     kept = scratch.keep(
-        stripes.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, STRIPE)
-        .where(F.col("docs") >= min_docs), "stripes")
+        stripes.repartition("lang", "term").sortWithinPartitions("lang", "term")
+        .mapInArrow(lambda batches: merge(batches, min_docs), STRIPE), "stripes")
 
     groups = scratch.keep(named.select("lang", "source").distinct(), "groups")
     uses = kept.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("s")).groupBy("lang", F.col("s.sources").alias("source")).agg(

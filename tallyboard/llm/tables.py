@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyboard.sources.shipping import ship_package
 from tallyboard.sources.storage import _fs, job_dir
 
 
@@ -13,6 +14,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
     Other columns are left out, so their names cannot clash with an operator's.
     """
+    ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
@@ -24,6 +26,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, job: str):
+        ship_package(spark)
         self.spark = spark
         self.folder = job_dir(spark, job)
         self._made: set[str] = set()

@@ -12,6 +12,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 
 #: Words remembered by one Python worker; the memory is emptied beyond it, which costs time only.
 REMEMBERED = 900_000
@@ -75,3 +76,14 @@ def encoder(definition: str) -> WordEncoder:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(definition)
     return _ENCODERS[key]
+
+
+def forget_words() -> None:
+    """Give back the memory of this worker's encoders.
+
+    Spark lends its Python workers from job to job; one that needs much memory and
+    no tokens calls this first.
+    """
+    if _ENCODERS:
+        _ENCODERS.clear()
+        pa.default_memory_pool().release_unused()
