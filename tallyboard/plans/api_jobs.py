@@ -18,7 +18,7 @@ from tallyboard.operators.cells import typed_cells
 from tallyboard.plans.prepared import parsed_pages, table_path
 from tallyboard.sources import pages as P
 from tallyboard.sources.exports import EXPORT_KEYS
-from tallyboard.sources.storage import SnapshotTable, checkpoint_root, job_dir
+from tallyboard.sources.storage import SnapshotTable, input_dir, job_dir
 
 DEFAULT_TERMS = ("work order", "deal")
 
@@ -57,12 +57,12 @@ def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_boards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every board from landed pages and write the results.
 
-    Writes, under ``out_dir`` (a fresh folder under the checkpoint root by
-    default): the cell table partitioned by board, the bad pages (quarantine)
+    Writes, under ``out_dir`` (by default a folder of this input's own under the
+    checkpoint root): the cell table partitioned by board, the bad pages (quarantine)
     and the per-board load status.  Each table is a committed snapshot, so a
     rerun after an interrupted run gives the same tables.  Returns the cells.
     """
-    base = out_dir or f"{checkpoint_root(spark)}/tallyboard/refresh"
+    base = out_dir or input_dir(spark, "refresh", data_dir)
     parsed = _parsed(spark, data_dir)
     cells = P.explode_cells(P.newest_items(parsed))
     SnapshotTable(spark, f"{base}/quarantine").write(P.bad_pages(parsed))

@@ -19,7 +19,7 @@ from tallyboard.functions.dates import parse_date
 from tallyboard.functions.sectors import normalize_sector
 from tallyboard.functions.text import col_ref, strip_ws
 from tallyboard.operators import clean, history, metrics, profile
-from tallyboard.plans.prepared import EXPORT_TABLES, load_current, prepare, table_path
+from tallyboard.plans.prepared import EXPORT_TABLES, clean_columns, load_current, prepare, table_path
 from tallyboard.sources.exports import EXPORT_KEYS, read_export, upsert_current
 from tallyboard.sources.storage import checkpoint_root, job_dir
 
@@ -197,9 +197,12 @@ def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total deal value per normalised sector, largest first."""
-    d, r = _deals(spark, data_dir)
-    return metrics.revenue_by_sector(d, _require("sector", r), _require("value", r))
+    """Total deal value per normalised sector, largest first, from just these two columns of the exports."""
+    def two(columns: list[str]) -> list[str]:
+        return [_require(role, {role: bind_role(columns, role)}) for role in ("sector", "value")]
+
+    d = clean_columns(spark, data_dir, "deals", two)
+    return metrics.revenue_by_sector(d, *d.columns[1:])
 
 
 def sector_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ modification times); a new snapshot of the exports prepares afresh.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.operators.clean import ColumnClass, clean_table, decide_classes, trim_text
-from tallyboard.sources.exports import newest_per_item, read_export
+from tallyboard.sources.exports import EXPORT_KEYS, newest_per_item, read_export
 from tallyboard.sources.storage import _fs, job_dir
 
 EXPORT_TABLES = {"deals": "deal_board", "work_orders": "work_order_board"}
@@ -79,6 +80,23 @@ def prepare(spark: SparkSession, data_dir: str, layout: str) -> PreparedBoard:
     return prepared
 
 
+def clean_columns(spark: SparkSession, data_dir: str, layout: str, choose: Callable[[list[str]], list[str]]) -> DataFrame:
+    """The cleaned current items with only the columns that ``choose`` takes from the board's.
+
+    A metric over two columns thus never reads or writes the others, such as long
+    notes.  If the whole board is prepared already, its cleaned table is used.
+    """
+    path = table_path(data_dir, EXPORT_TABLES[layout])
+    done = _CACHE.get((spark.sparkContext.applicationId, path, layout, fingerprint(spark, path)))
+    if done is not None:
+        return done.clean.select("item_id", *choose([c for c in done.clean.columns if c not in EXPORT_KEYS]))
+    raw = read_export(spark, path, layout)
+    columns = choose([c for c in raw.columns if c not in EXPORT_KEYS])
+    current_path = job_dir(spark, f"columns/{layout}")
+    newest_per_item(raw.select(*EXPORT_KEYS, *columns)).write.parquet(current_path)
+    return clean_table(spark.read.parquet(current_path)).select("item_id", *columns)
+
+
 _PAGES: dict[tuple, DataFrame] = {}
 
 

@@ -17,7 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.sources.storage import SnapshotTable
+from tallyboard.sources.shipping import ship_package
+from tallyboard.sources.storage import SnapshotTable, _fs, input_dir
 
 # Columns every export carries besides its board cells.
 EXPORT_KEYS = ["item_id", "board_id", "exported_at", "row_no"]
@@ -47,18 +48,18 @@ def check_export_columns(df: DataFrame, required: list[str], name: str = "export
 
 
 def export_files(spark: SparkSession, path: str) -> list[str]:
-    """The Parquet files of an export path (the path itself for one file)."""
-    from tallyboard.sources.storage import _fs
-
+    """The Parquet files of an export path, which may be a file, a folder or a pattern for either."""
     fs, p = _fs(spark, path)
-    if not fs.getFileStatus(p).isDirectory():
-        return [path]
-    found, it = [], fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            found.append(st.getPath().toString())
+    found = []
+    for top in fs.globStatus(p) or []:
+        if not top.isDirectory():
+            found.append(top.getPath().toString())
+            continue
+        it = fs.listFiles(top.getPath(), True)
+        while it.hasNext():
+            file = it.next().getPath()
+            if file.getName().endswith(".parquet") and not file.getName().startswith(("_", ".")):
+                found.append(file.toString())
     return sorted(found)
 
 
@@ -78,29 +79,54 @@ def rejected_files(spark: SparkSession, files: list[str], required: list[str]) -
                 lacking.append(", ".join(c for c in required if c not in have))
             yield batch.assign(missing=lacking)
 
+    ship_package(spark)
     listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
     return listed.mapInPandas(run, "file string, missing string").filter("missing <> ''")
 
 
-def read_export(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read a board export (Parquet), rejecting files that lack a column.
+def usable_files(spark: SparkSession, path: str, layout: str) -> tuple[list[str], list[str]]:
+    """The files of an export that have all columns of its layout, and those that do not.
 
-    Rejected files are left out with a warning that names them; the export
-    fails if none remain.
+    Rejected files are named, with what they lack, in a quarantine table and a
+    warning.  The export fails if no file is left.
     """
-    required = EXPORT_LAYOUTS[layout]
-    files = export_files(spark, path)
+    required, files = EXPORT_LAYOUTS[layout], export_files(spark, path)
     if len(files) < 2:
-        return check_export_columns(spark.read.parquet(path), required, path).select(*required)
+        check_export_columns(spark.read.parquet(*(files or [path])), required, path)
+        return files, []
     rejected = {r["file"]: r["missing"] for r in rejected_files(spark, files, required).collect()}
-    if not rejected:
-        return spark.read.parquet(path).select(*required)
     good = [f for f in files if f not in rejected]
     if not good:
         raise ExportSchemaError(f"{path}: no export file has all of {', '.join(required)}")
+    if rejected:
+        listed = spark.createDataFrame([(layout, f, m) for f, m in rejected.items()], "layout string, file string, missing string")
+        SnapshotTable(spark, input_dir(spark, "quarantine/export_files", path)).write(listed)
     for file, missing in rejected.items():
-        warnings.warn(f"export file {file} is left out: it lacks {missing}", stacklevel=2)
-    return spark.read.parquet(*good).select(*required)
+        warnings.warn(f"export file {file} is left out: it lacks {missing}", stacklevel=3)
+    return good, list(rejected)
+
+
+def read_export(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Read a board export (Parquet) without the files that lack a column."""
+    good, rejected = usable_files(spark, path, layout)
+    return spark.read.parquet(*(good if rejected else [path])).select(*EXPORT_LAYOUTS[layout])
+
+
+def stream_export(spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a board export under the same rule as ``read_export``.
+
+    ``path`` is a pattern, so that files which land later are found.
+    """
+    good, rejected = usable_files(spark, path, layout)
+    columns = EXPORT_LAYOUTS[layout]
+    source = spark.readStream.schema(spark.read.parquet(good[0]).select(*columns).schema)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    rows = source.parquet(path)
+    if rejected:
+        file = F.regexp_replace("_metadata.file_path", "^file:/+", "/")
+        rows = rows.where(~file.isin([re.sub("^file:/+", "/", f) for f in rejected]))
+    return rows.select(*columns)
 
 
 def newest_per_item(exports: DataFrame, key: str = "item_id", order: str = "exported_at") -> DataFrame:
@@ -121,7 +147,7 @@ def newest_per_item(exports: DataFrame, key: str = "item_id", order: str = "expo
 
 def upsert_current(
     spark: SparkSession, exports: DataFrame, table_path: str, key: str = "item_id",
-    order: str = "exported_at",
+    order: str = "exported_at", version: int | None = None,
 ) -> DataFrame:
     """Merge exports into a persistent current table keyed by ``key``.
 
@@ -132,4 +158,4 @@ def upsert_current(
     table = SnapshotTable(spark, table_path)
     previous = table.read()
     merged = exports if previous is None else previous.unionByName(exports.select(*previous.columns))
-    return table.write(newest_per_item(merged, key, order))
+    return table.write(newest_per_item(merged, key, order), version=version)

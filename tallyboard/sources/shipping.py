@@ -17,9 +17,8 @@ def ship_package(spark: SparkSession) -> None:
     """Zip the ``tallyboard`` package into the shared work folder and add it
     to the application's Python path (once per application).
 
-    Pandas-backed stateful operators run this package's functions inside
-    Python workers; a cluster where the package is installed on every node
-    does not need this, but shipping it keeps a job self-contained.
+    Jobs with Python tasks call this first.  A cluster where the package is
+    installed on every node does not need it, but it keeps a job self-contained.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:

@@ -7,6 +7,7 @@ unless the caller passes an explicit location.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import tempfile
@@ -41,6 +42,12 @@ def job_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{root}/tallyboard/{name}/{uuid.uuid4().hex}"
 
 
+def input_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder in which a job keeps what it knows about one input from run to run."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tallyboard/{name}/{tag}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -142,7 +149,8 @@ class SnapshotTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         write_marker(self.spark, f"{path}/_schema.json", df.schema.json())
-        return self.read(n).select(*df.columns)
+        # The folder just written, as another run may have taken the same number.
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 class KeyedTable:

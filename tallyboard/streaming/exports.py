@@ -1,133 +1,49 @@
-"""Streaming over board exports: newest version per item, kept in state.
+"""Streaming over board exports: the newest version of every item counts.
 
 Exports arrive as files in any order, possibly late (an older export after a
-newer one) and with repeated rows.  A stateful operator keyed by item keeps
-the export time of the item's current version.  When a micro-batch brings a
-newer version it emits the new version, or for the metrics a retraction of
-the old contribution and the new one; older or equal versions change nothing.
-State lives in Spark's state store under the query checkpoint, so a
-restarted query resumes without double counting.
+newer one) and with repeated rows.  A native aggregation keyed by item keeps the
+newest version in Spark's state store, so neither late nor repeated rows change a
+result, and a restarted query goes on where it stopped.  Each micro-batch commits
+its result as a whole table; readers never see half of one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyboard.functions.money import MONEY_TYPE, parse_money
+from tallyboard.functions.money import parse_money
 from tallyboard.functions.sectors import normalize_sector
 from tallyboard.functions.text import col_ref, strip_ws
 from tallyboard.operators.metrics import hide_blank
-from tallyboard.sources.exports import EXPORT_LAYOUTS
+from tallyboard.sources.exports import stream_export, upsert_current
 from tallyboard.sources.storage import SnapshotTable
-from tallyboard.streaming.shipping import ship_package
 
 EXPORT_FILES = {"deals": "deal_board", "work_orders": "work_order_board"}
 
 
 def export_stream(spark: SparkSession, folder: str, layout: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the exports ``<table>*.parquet`` of ``folder``, single files or folders of part files."""
-    ship_package(spark)
-    path = f"{folder.rstrip('/')}/{EXPORT_FILES[layout]}*.parquet"
-    source = spark.readStream.schema(spark.read.parquet(path).select(*EXPORT_LAYOUTS[layout]).schema)
-    if files_per_batch:
-        source = source.option("maxFilesPerTrigger", files_per_batch)
-    return source.parquet(path)
-
-
-def _newest(pdfs: Iterator[pd.DataFrame]) -> tuple[int, pd.DataFrame, int] | None:
-    """(version, frame, row) of the row with the greatest export time among
-    this batch's rows of one key.  Plain numpy: this runs once per key."""
-    best = None
-    for pdf in pdfs:
-        if len(pdf) == 0:
-            continue
-        v = pdf["exported_at"].to_numpy().astype("datetime64[ns]").astype("int64")
-        i = int(v.argmax())
-        if best is None or v[i] > best[0]:
-            best = (int(v[i]), pdf, i)
-    return best
-
-
-def _newer_version(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _newest(pdfs)
-    if best is not None and (not state.exists or best[0] > state.get[0]):
-        state.update((best[0],))
-        yield best[1].iloc[[best[2]]]
+    return stream_export(spark, f"{folder.rstrip('/')}/{EXPORT_FILES[layout]}*.parquet", layout, files_per_batch)
+
+
+def _run(rows: DataFrame, mode: str, out_dir: str, sink: Callable[[DataFrame, int], None]) -> None:
+    (rows.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/_checkpoint")
+     .foreachBatch(sink).trigger(availableNow=True).start().awaitTermination())
 
 
 def stream_current(spark: SparkSession, folder: str, layout: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming upsert: the current table keyed by item, newest export winning.
 
-    Each micro-batch appends the versions that became current to a Parquet
-    change table through the file sink, whose commit log makes every batch
-    atomic and exactly-once.  The current table is the newest row per item
-    over the change table.
+    Each micro-batch is merged into the table as its next version.  A batch that
+    runs again after a stop gives the same rows under the same number.
     """
-    src = export_stream(spark, folder, layout, files_per_batch)
-    changes = src.groupBy("item_id").applyInPandasWithState(
-        _newer_version, src.schema, "v long", "append", GroupStateTimeout.NoTimeout)
-    (changes.writeStream.format("parquet").option("path", f"{out_dir}/changes")
-     .option("checkpointLocation", f"{out_dir}/_checkpoint").outputMode("append")
-     .trigger(availableNow=True).start().awaitTermination())
-    return current_from_changes(spark, out_dir)
-
-
-def current_from_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    w = Window.partitionBy("item_id").orderBy(F.col("exported_at").desc())
-    return changes.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-
-def _label_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the old version's label and count the new one."""
-    best = _newest(pdfs)
-    if best is None or (state.exists and best[0] <= state.get[0]):
-        return
-    label = best[1]["label"].iat[best[2]]
-    label = None if label is None or label != label else str(label)
-    labels, deltas = ([state.get[1], label], [-1, 1]) if state.exists else ([label], [1])
-    state.update((best[0], label))
-    yield pd.DataFrame({"label": labels, "delta": np.array(deltas, dtype="int64")})
-
-
-def _value_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Retract the old version's sector and value, add the new ones."""
-    best = _newest(pdfs)
-    if best is None or (state.exists and best[0] <= state.get[0]):
-        return
-    frame, i = best[1], best[2]
-    sector = frame["sector"].iat[i]
-    sector = None if sector is None or sector != sector else str(sector)
-    value = frame["value"].iat[i]
-    value = None if value is None or value != value else Decimal(value)
-    sectors, d_deals, d_valued, d_value = [sector], [1], [0 if value is None else 1], [value]
-    if state.exists:
-        _, old_sector, old_value = state.get
-        sectors.insert(0, old_sector)
-        d_deals.insert(0, -1)
-        d_valued.insert(0, 0 if old_value is None else -1)
-        d_value.insert(0, None if old_value is None else -Decimal(old_value))
-    state.update((best[0], sector, None if value is None else str(value)))
-    yield pd.DataFrame({"sector": sectors, "d_deals": np.array(d_deals, dtype="int64"),
-                        "d_valued": np.array(d_valued, dtype="int64"), "d_value": d_value})
-
-
-def _snapshot_sink(spark: SparkSession, path: str):
-    table = SnapshotTable(spark, path)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # Re-running a batch writes the same rows as another copy of the
-        # same version number; readers take either.
-        table.write(batch, version=batch_id + 1)
-
-    return sink
+    table = f"{out_dir}/current"
+    _run(export_stream(spark, folder, layout, files_per_batch), "append", out_dir,
+         lambda batch, number: upsert_current(spark, batch, table, version=number + 1))
+    return SnapshotTable(spark, table).read()
 
 
 def _text(c: str):
@@ -135,45 +51,33 @@ def _text(c: str):
     return F.when(v == "", F.lit(None).cast("string")).otherwise(strip_ws(v))
 
 
+def _stream_totals(versions: DataFrame, label: str, totals: list, out_dir: str) -> DataFrame:
+    """Aggregates per label over the newest version of every item, kept under ``out_dir``."""
+    facts = [c for c in versions.columns if c not in ("item_id", "exported_at")]
+    newest = versions.groupBy("item_id").agg(F.max_by(F.struct(*facts), "exported_at").alias("v"))
+    table = SnapshotTable(versions.sparkSession, f"{out_dir}/totals")
+    _run(newest, "complete", out_dir, lambda items, number: table.write(items.select("v.*").groupBy(label).agg(*totals), version=number + 1))
+    return table.read()
+
+
+def _ranked(live: DataFrame, label: str, measure: str) -> DataFrame:
+    w = Window.orderBy(F.col(measure).desc(), F.col(label).asc())
+    return hide_blank(live.withColumn("rank", F.row_number().over(w).cast("int")), label)
+
+
 def stream_status_counts(spark: SparkSession, folder: str, out_dir: str, status: str = "status",
                          files_per_batch: int | None = None) -> DataFrame:
     """Work orders per status, maintained as exports stream in."""
     src = export_stream(spark, folder, "work_orders", files_per_batch)
-    versions = src.select("item_id", "exported_at", _text(status).alias("label"))
-    deltas = versions.groupBy("item_id").applyInPandasWithState(
-        _label_deltas, "label string, delta long", "v long, label string", "append", GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("label").agg(F.sum("delta").alias("n"))
-    (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{out_dir}/_checkpoint")
-     .foreachBatch(_snapshot_sink(spark, f"{out_dir}/counts")).trigger(availableNow=True).start().awaitTermination())
-    return status_counts_result(spark, out_dir)
-
-
-def status_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = SnapshotTable(spark, f"{out_dir}/counts").read()
-    live = counts.filter(F.col("label").isNotNull() & (F.col("n") > 0)).select(F.col("label").alias("status"), "n")
-    w = Window.orderBy(F.col("n").desc(), F.col("status").asc())
-    return hide_blank(live.withColumn("rank", F.row_number().over(w).cast("int")), "status")
+    counts = _stream_totals(src.select("item_id", "exported_at", _text(status).alias("status")), "status", [F.count("*").alias("n")], out_dir)
+    return _ranked(counts.filter(F.col("status").isNotNull()), "status", "n")
 
 
 def stream_revenue_by_sector(spark: SparkSession, folder: str, out_dir: str, sector: str = "sector",
                              value: str = "deal_value", files_per_batch: int | None = None) -> DataFrame:
     """Revenue by sector, maintained as deal exports stream in."""
     src = export_stream(spark, folder, "deals", files_per_batch)
-    versions = src.select("item_id", "exported_at", normalize_sector(_text(sector)).alias("sector"),
-                          parse_money(_text(value)).alias("value"))
-    deltas = versions.groupBy("item_id").applyInPandasWithState(
-        _value_deltas, f"sector string, d_deals long, d_valued long, d_value {MONEY_TYPE}",
-        "v long, sector string, value string", "append", GroupStateTimeout.NoTimeout)
-    totals = deltas.groupBy("sector").agg(
-        F.sum("d_deals").alias("n_deals"), F.sum("d_valued").alias("n_valued"), F.sum("d_value").alias("revenue"))
-    (totals.writeStream.outputMode("complete").option("checkpointLocation", f"{out_dir}/_checkpoint")
-     .foreachBatch(_snapshot_sink(spark, f"{out_dir}/totals")).trigger(availableNow=True).start().awaitTermination())
-    return revenue_result(spark, out_dir)
-
-
-def revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    totals = SnapshotTable(spark, f"{out_dir}/totals").read()
-    live = totals.filter(F.col("sector").isNotNull() & (F.col("n_deals") > 0)).select(
-        "sector", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"), "n_deals", "n_valued")
-    w = Window.orderBy(F.col("revenue").desc(), F.col("sector").asc())
-    return hide_blank(live.withColumn("rank", F.row_number().over(w).cast("int")), "sector")
+    versions = src.select("item_id", "exported_at", normalize_sector(_text(sector)).alias("sector"), parse_money(_text(value)).alias("value"))
+    totals = _stream_totals(versions, "sector", [F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("revenue"),
+                                                 F.count("*").alias("n_deals"), F.count("value").alias("n_valued")], out_dir)
+    return _ranked(totals.filter(F.col("sector").isNotNull()), "sector", "revenue")

@@ -3,7 +3,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tallyboard.plans import api_jobs, jobs
+from tallyboard.plans import api_jobs, jobs, stream_jobs
+from tallyboard.plans.prepared import parsed_pages
+from tallyboard.sources import pages as P
+from tallyboard.sources.storage import input_dir
 from tallyboard.streaming import exports as SE
 from tallyboard.streaming import pages as SP
 
@@ -60,3 +63,42 @@ def test_page_stream_and_incremental_runs_equal_refresh(spark, sf001):
         SP.incremental_refresh(spark, pages.filter(bucket <= k), state)
     result = SP.incremental_refresh(spark, pages, state)  # a rerun over everything changes nothing
     assert rows(result, CELL_COLS) == want
+
+
+def test_streams_and_batch_jobs_leave_out_the_same_files(spark, sf001, tmp_path):
+    """A made-up part file without ``owner`` is no part of the board, however the board is read."""
+    deals = spark.read.parquet(os.path.join(sf001, "deal_board.parquet"))
+    board = str(tmp_path / "deal_board.parquet")
+    deals.filter("item_id % 2 = 0").coalesce(1).write.parquet(board)
+    deals.filter("item_id % 2 = 1").drop("owner").coalesce(1).write.mode("append").parquet(board)
+    cols = ["sector", "revenue", "n_deals", "n_valued", "rank"]
+    batch = rows(jobs.revenue_by_sector(spark, str(tmp_path)), cols)
+    assert sum(r[2] for r in batch) <= deals.filter("item_id % 2 = 0").select("item_id").distinct().count()
+    assert rows(SE.stream_revenue_by_sector(spark, str(tmp_path), str(tmp_path / "state")), cols) == batch
+
+
+def test_a_second_run_reads_only_new_files(spark, sf001, tmp_path):
+    deals = spark.read.parquet(os.path.join(sf001, "deal_board.parquet"))
+    board = str(tmp_path / "deal_board.parquet")
+    deals.filter("item_id % 3 = 0").coalesce(1).write.parquet(board)
+    first = stream_jobs.stream_revenue_by_sector(spark, str(tmp_path))
+    offsets = os.path.join(input_dir(spark, "stream_revenue_by_sector", str(tmp_path)).removeprefix("file:"), "_checkpoint", "commits")
+    n_first, runs = first.agg(F.sum("n_deals")).first()[0], len([f for f in os.listdir(offsets) if f.isdigit()])
+    deals.filter("item_id % 3 > 0").coalesce(1).write.mode("append").parquet(board)
+    cols = ["sector", "revenue", "n_deals", "n_valued", "rank"]
+    second = stream_jobs.stream_revenue_by_sector(spark, str(tmp_path))
+    assert rows(second, cols) == rows(jobs.revenue_by_sector(spark, str(tmp_path)), cols)
+    assert second.agg(F.sum("n_deals")).first()[0] > n_first
+    assert rows(stream_jobs.stream_revenue_by_sector(spark, str(tmp_path)), cols) == rows(second, cols)
+    assert len([f for f in os.listdir(offsets) if f.isdigit()]) == runs + 1  # nothing new: no further batch
+
+
+def test_ingest_keeps_bad_pages_and_status_from_its_store(spark, sf001, tmp_path):
+    pages = spark.read.parquet(os.path.join(sf001, "board_pages.parquet"))
+    for part in (pages.filter("fetch_id % 2 = 0"), pages):
+        SP.incremental_refresh(spark, part, str(tmp_path))
+    ingest = SP.PageIngest(spark, str(tmp_path))
+    cols = ["term", "board_id", "status", "n_items", "n_bad_pages", "error"]
+    assert sorted(rows(ingest.load_status(), cols), key=repr) == sorted(rows(api_jobs.load_status(spark, sf001), cols), key=repr)
+    assert rows(ingest.quarantined(), ["fetch_id", "page_no", "reason"]) == rows(
+        P.bad_pages(parsed_pages(spark, sf001)), ["fetch_id", "page_no", "reason"])
