@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.text import col_ref
-from tallyboard.operators import sales
+from tallyboard.operators import sales, states, workload
 from tallyboard.operators.clean import clean_table
 from tallyboard.operators.history import column_drift
 from tallyboard.plans import jobs
 from tallyboard.plans.prepared import EXPORT_TABLES, prepare, table_path
 from tallyboard.plans.report_jobs import user_questions
-from tallyboard.sources.exports import read_export
+from tallyboard.sources.exports import DEAL_COLUMNS, EXPORT_KEYS, read_export
+from tallyboard.sources.storage import input_dir
 
 
 def coerce_measure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,33 @@ def client_question_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns added, removed or retitled between successive responses of each board."""
     return column_drift(spark.read.parquet(table_path(data_dir, "column_responses")))
+
+
+def _deal_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, table_path(data_dir, EXPORT_TABLES["deals"]), "deals")
+
+
+def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each deal was in and how long it held, kept in a persistent table."""
+    columns = ["board_id", *[c for c in DEAL_COLUMNS if c not in EXPORT_KEYS]]
+    return states.merge_history(spark, _deal_exports(spark, data_dir), columns, input_dir(spark, "tables/deal_history", data_dir))
+
+
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deals reached each stage, how long they stayed, and how they ended."""
+    return states.stage_funnel(_deal_exports(spark, data_dir))
+
+
+def open_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved the value of open deals each month."""
+    return states.open_value_bridge(_deal_exports(spark, data_dir))
+
+
+def won_deal_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of the work that followed each won deal against the deal's value."""
+    return workload.won_deal_margin(jobs.clean_deals_table(spark, data_dir), jobs.clean_work_orders_table(spark, data_dir))
+
+
+def team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and hours that each team has on its hands, week by week."""
+    return workload.team_workload(jobs.clean_work_orders_table(spark, data_dir))

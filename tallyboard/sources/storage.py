@@ -150,7 +150,7 @@ class SnapshotTable:
         writer.parquet(path)
         write_marker(self.spark, f"{path}/_schema.json", df.schema.json())
         # The folder just written, as another run may have taken the same number.
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class KeyedTable:
