@@ -10,6 +10,7 @@ a run of a million letters is encoded in O(n log n).
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,12 +81,20 @@ class Codec:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        ids: list[int] = []
+        """Ids of a text, match by match of the pattern; ``word`` and ``word,`` share the merges of ``word``."""
+        found, merged = [], self.merged
         for word in self.split(text):
-            ids += merge(word.encode(), self.ranks)
-        return np.array(ids, dtype="<i4").tobytes()
+            ids = merged.get(word)
+            if ids is None:
+                if len(merged) > REMEMBERED:
+                    merged.clear()
+                own = merge(word.encode(), self.ranks)
+                ids = merged[word] = struct.pack(f"<{len(own)}i", *own)
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit bytes."""

@@ -37,8 +37,9 @@ def find_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     rows = rows.withColumn("block", F.substring("text", 1, FIRST_BLOCK))
     shared = scratch.keep(rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
                           .withColumn("part", F.monotonically_increasing_id()), "shared")
+    # Shared keys grow with the documents, so they are never broadcast.
     live = scratch.keep(
-        rows.join(shared, keys, "left")
+        rows.join(shared.hint("merge"), keys, "left")
         .select("doc_id", F.monotonically_increasing_id().alias("row"), "text_sha256", F.col("part").alias("group"), "length",
                 F.when(F.col("n").isNotNull(), F.col("text")).alias("text")), "round0")
     alone = live.where("text is null")

@@ -50,12 +50,8 @@ def load_pieces(model_path: str) -> dict[str, float]:
     return pieces
 
 
-class Place(NamedTuple):
-    """Where a token could still have started: the characters since, the token before, the tokens since (negative or 0)."""
-
-    since: str
-    token: str | None
-    count: int
+#: Where a token could still have started: the characters since, the token before, the tokens since (negative or 0).
+Place = tuple[str, str | None, int]
 
 
 class Transducer:
@@ -67,11 +63,21 @@ class Transducer:
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self.words: dict[str, int] = {}
-        self._forget()
+        self.start: dict = {"": (("", None, 0),)}
+        self.states = {self.start[""]: self.start}
 
     def _forget(self) -> None:
-        self.start: dict = {"": (Place("", None, 0),)}
-        self.states = {self.start[""]: self.start}
+        """Keep the half of the states that lie nearest to the start, where most words pass; others are compiled anew."""
+        self.states, near = {self.start[""]: self.start}, [self.start]
+        for state in near:
+            if len(self.states) > STATES // 2:
+                places = state[""]
+                state.clear()
+                state[""] = places
+            for char, edge in state.items():
+                if char and edge[0][""] not in self.states:
+                    self.states[edge[0][""]] = edge[0]
+                    near.append(edge[0])
 
     def _halves(self, token: str) -> tuple[str, str] | None:
         """The two parts that the model merges last to make ``token``; None for a character."""
@@ -125,28 +131,36 @@ class Transducer:
             else:
                 j += 1
 
-    def _compile(self, state: dict, char: str) -> tuple[dict, int]:
-        """The transition that ``state`` lacks.  One token, and only one, can end at the new character."""
-        for place in state[""]:
-            token = place.since + char
-            if (token in self.pieces or not place.since) and self._fit(place.token, token):
+    def _ending(self, places: tuple[Place, ...], char: str) -> tuple[str, int]:
+        """The one token that can end at the new character, and the tokens it adds."""
+        for since, before, count in places:
+            token = since + char
+            if (token in self.pieces or not since) and self._fit(before, token):
                 break
         # A character outside the vocabulary is given as its UTF-8 bytes.
-        added = place.count + (1 if token in self.pieces else len(char.encode()))
-        after = (*(Place(p.since + char, p.token, p.count - added) for p in state[""] if p.since + char in self.prefixes),
-                 Place("", token, 0))
+        return token, count + (1 if token in self.pieces else len(char.encode()))
+
+    def _compile(self, state: dict, char: str) -> tuple[dict, int]:
+        """The transition that ``state`` lacks."""
+        places, prefixes = state[""], self.prefixes
+        token, added = self._ending(places, char)
+        after = (*[(since + char, before, count - added) for since, before, count in places if since + char in prefixes], ("", token, 0))
         state[char] = self.states.setdefault(after, {"": after}), added
         return state[char]
 
     def run(self, text: str) -> int:
         """Tokens of a text, character by character."""
+        if not text:
+            return 0
         if len(self.states) > STATES:
             self._forget()
         state, total = self.start, 0
-        for char in text:
+        for char in text[:-1]:
             state, added = state.get(char) or self._compile(state, char)
             total += added
-        return total
+        # Most new words differ from known ones in their last character; where that leads to is not needed.
+        last = state.get(text[-1])
+        return total + (last[1] if last else self._ending(state[""], text[-1])[1])
 
     def _word(self, word: str) -> int:
         n = self.words.get(word)
