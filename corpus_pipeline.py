@@ -19,8 +19,9 @@ from tallyboard.llm.vocabulary import tokenizer_file
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the classifier, trained on ``labels``, finds toxic."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    scored = toxicity.add_scores(docs, toxicity.train_on(docs, labels))
-    return scored.where(F.col("score") < 0.5).select(*docs.columns)
+    # The whole row travels in one column, so no column of it can clash with the score.
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return toxicity.add_scores(rows, toxicity.train_on(docs, labels)).where(F.col("score") < 0.5).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
