@@ -13,6 +13,7 @@ spans where none lie.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -206,12 +207,20 @@ def train(texts: list[str], rounds: int = 6, rate: float = 0.2, ridge: float = 1
 def find_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and these together with the spans that the field adds between them."""
     base = pattern_spans(text)
+    # Joined where they overlap, spans are in order by both ends, so a token finds its neighbours by bisection.
+    starts: list[int] = []
+    ends: list[int] = []
+    for span in sorted(base, key=lambda s: s.start):
+        if ends and span.start < ends[-1]:
+            ends[-1] = max(ends[-1], span.end)
+        else:
+            starts.append(span.start)
+            ends.append(span.end)
     added = []
     for tokens in stretches(text) if field.kinds else ():
-        near = [s for s in base if s.start < tokens[-1][1] and s.end > tokens[0][0]]
         free: list[tuple[int, int]] = []
         for token in [*tokens, None]:
-            if token and not any(s.start < token[1] and s.end > token[0] for s in near):
+            if token and bisect_right(ends, token[0]) >= bisect_left(starts, token[1]):
                 free.append(token)
             elif free:
                 added += field.best(text, free)

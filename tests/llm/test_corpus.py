@@ -211,3 +211,15 @@ def test_toxicity_ignores_who_is_named():
 
     assert change(held) <= change(free)
     assert held.score(harsh[0]) > 0.5 > held.score(mild[0])
+
+
+def test_personal_data_in_a_long_log():
+    """Made-up log lines: what is found in a line does not depend on the lines around it."""
+    field = personal_data.Field({(kind, "any"): 0.3 for kind in personal_data.KINDS})
+    line = "10:31 GET 10.0.7.9 user at ann@mail.example.org, call +44 20 7946 0958 done\n"
+    base, spans = personal_data.find_spans(line, field)
+    many_base, many = personal_data.find_spans(line * 3000, field)
+    assert len(base) == 3 and len(many_base) == 3 * 3000
+    middle = 1500 * len(line)
+    assert [(s.kind, s.start - middle, s.end - middle) for s in many_base if middle <= s.start < middle + len(line)] == [(s.kind, s.start, s.end) for s in base]
+    assert set(many_base) <= set(many)
