@@ -12,10 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.text import strip_ws
+from tallyboard.functions.text import col_ref, strip_ws
 from tallyboard.operators import profile
 from tallyboard.operators import report as R
 from tallyboard.operators import summary as S
+from tallyboard.operators.answers import check_numbers
 from tallyboard.plans import api_jobs, jobs
 from tallyboard.plans.prepared import prepare, table_path
 from tallyboard.sources.storage import _fs, job_dir
@@ -180,6 +181,30 @@ def digest_text(spark: SparkSession, data_dir: str) -> str:
     return "\n".join(r[0] for r in rows)
 
 
+def digest_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``figure`` that the digest states, and the numbers of its sample rows."""
+    stated = [
+        (jobs.table_shape, ["n_rows"]), (jobs.numeric_profile, ["total", "mean", "min", "max", "n_non_null"]),
+        (jobs.category_breakdown, ["n"]), (jobs.sector_value_stats, ["total", "n_valued", "mean"]),
+        (jobs.stage_value_stats, ["total", "n_valued"]), (jobs.quality_report, ["value"]),
+    ]
+    tables = [(job(spark, data_dir), columns) for job, columns in stated]
+    for source in jobs.SOURCES:
+        clean = prepare(spark, data_dir, source).clean
+        tables.append((clean.orderBy(*profile.SOURCE_ORDER).limit(5), profile.numeric_columns(clean)))
+    return R.union_all([
+        table.select(F.explode(F.array(*[col_ref(c).cast("double") for c in columns])).alias("figure")) for table, columns in tables if columns])
+
+
+def answer_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number in the assistant's stored answers, and whether the digest of the current data has it."""
+    turns = spark.read.parquet(table_path(data_dir, "chat_turns"))
+    answers = turns.where("role = 'model'").dropDuplicates(["conv_id", "turn"])
+    work_dir = job_dir(spark, "digest_figures")
+    digest_figures(spark, data_dir).write.parquet(f"{work_dir}/figures")
+    return check_numbers(answers, spark.read.schema("figure double").parquet(f"{work_dir}/figures"))
+
+
 def user_questions(turns: DataFrame) -> DataFrame:
     """The questions of stored conversations, trimmed; blank ones are left out, copies count once."""
     return (

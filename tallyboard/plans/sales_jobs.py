@@ -5,6 +5,7 @@ Each function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.text import col_ref
-from tallyboard.operators import sales, states, workload
+from tallyboard.operators import chances, clients, sales, states, workload
 from tallyboard.operators.clean import clean_table
 from tallyboard.operators.history import column_drift
 from tallyboard.plans import jobs
 from tallyboard.plans.prepared import EXPORT_TABLES, prepare, table_path
 from tallyboard.plans.report_jobs import user_questions
 from tallyboard.sources.exports import DEAL_COLUMNS, EXPORT_KEYS, read_export
-from tallyboard.sources.storage import input_dir
+from tallyboard.sources.storage import input_dir, job_dir
+
+log = logging.getLogger(__name__)
 
 
 def coerce_measure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +115,23 @@ def won_deal_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and hours that each team has on its hands, week by week."""
     return workload.team_workload(jobs.clean_work_orders_table(spark, data_dir))
+
+
+def client_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client names of both boards, each with the spelling that stands for the client."""
+    return clients.client_matches(jobs.cross_board_summary(spark, data_dir))
+
+
+def deal_win_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open deal's chance of being won, and that of the closed deals held out to measure it.
+
+    The measured error is logged and written beside the scores.
+    """
+    deals, folder = jobs.clean_deals_table(spark, data_dir), job_dir(spark, "deal_win_scores")
+    found = chances.win_scores(deals)
+    found.write.parquet(f"{folder}/scores")
+    found = spark.read.schema(found.schema).parquet(f"{folder}/scores")
+    error = chances.score_error(found, chances.won_share(deals))
+    error.write.parquet(f"{folder}/error")
+    log.info("win scores of held-out deals: %s", spark.read.schema(error.schema).parquet(f"{folder}/error").first().asDict())
+    return found.select("item_id", "kind", "win_score")
