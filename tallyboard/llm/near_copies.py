@@ -7,9 +7,11 @@ least three quarters, so either lacks at most a quarter of the other's shingles.
    links to nothing.  One aggregate over the lower part of the hash range finds
    these documents, most of a corpus, without comparing any two.  A second one
    repeats the test among the rest with their whole sets.
-2. In any common order of shingles, a document must share one of its first
-   quarter with every partner.  Shingles of passages that many documents hold
-   come last, so connecting documents over the first quarter gives small blocks.
+2. In any common order of shingles, a document must share an eighth of its
+   shingles with every partner within its first three eighths.  Shingles that many
+   documents hold come last.  Two documents are connected if they share enough of
+   the rare ones there, or any frequent one.  A phrase that two documents have in
+   common by chance does not connect them, so blocks stay small in a large corpus.
 3. Inside a block, each document is a T-occurrence query against inverted lists
    (DivideSkip): the short lists are merged, and only documents that occur there
    often enough are probed for in the long lists.  Where these are many, as in a
@@ -40,6 +42,8 @@ WORDS = 5
 LOWER = 0.375
 #: Documents of a block that meet in one task; larger blocks are searched part against part.
 PART = 4000
+#: Most documents that share a rare shingle; these are compared pair by pair.
+RARE = 8
 #: Most shingles that can be called frequent; their list goes to every task.
 FREQUENT = 1_000_000
 #: Entries of long lists that are counted in the time of probing for one document.
@@ -120,33 +124,55 @@ def narrow(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
     """The sets that can still have partners among ``sets``, and the frequent shingles.
 
     A set leaves if over a quarter of its shingles are in no other set.  Frequent
-    are shingles in over 20 sets, or in over a millionth of all entries, which at
-    most ``FREQUENT`` shingles can be.
+    are shingles in over ``RARE`` sets, or the most frequent ``FREQUENT`` of them.
     """
-    often = max(20, (sets.agg(F.sum("n")).first()[0] or 0) // FREQUENT)
     counts = sets.select("doc_id", F.explode("low").alias("hash")).groupBy("hash").agg(F.count("*").alias("sets"), F.min("doc_id").alias("owner"))
-    seen = scratch.keep(counts.where((F.col("sets") == 1) | (F.col("sets") > often))
-                        .select(F.when(F.col("sets") == 1, F.col("owner")).alias("doc_id"), F.when(F.col("sets") > 1, F.col("hash")).alias("hash")), "seen")
-    single = seen.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("single"))
+    seen = scratch.keep(counts.where((F.col("sets") == 1) | (F.col("sets") > RARE))
+                        .select("sets", F.when(F.col("sets") == 1, F.col("owner")).alias("doc_id"), F.when(F.col("sets") > 1, F.col("hash")).alias("hash")), "seen")
+    single = seen.where("sets = 1").groupBy("doc_id").agg(F.count("*").alias("single"))
     left = sets.join(single, "doc_id", "left").where("4 * coalesce(single, 0) <= n").select(*sets.columns)
-    return left, np.sort(seen.where("hash is not null").select("hash").toArrow().column("hash").to_numpy())
+    often, listed = RARE, 0
+    for row in seen.where("sets > 1").groupBy("sets").count().orderBy(F.desc("sets")).toLocalIterator():
+        listed += row["count"]
+        if listed > FREQUENT:
+            often = row["sets"]
+            break
+    return left, np.sort(seen.where(F.col("sets") > often).select("hash").toArrow().column("hash").to_numpy())
 
 
-def first_quarter(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``hash``: a quarter of each set and one more, by ascending hash with the frequent ones last."""
+def first_shingles(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id``, ``hash`` and ``need``: the first three eighths of each set, by ascending hash with the frequent ones last.
+
+    Two linked documents have at least the lesser ``need`` of these in common: either
+    lacks at most a quarter of the other's, so ``need`` more must hold as many shared ones.
+    """
     shipped = sets.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shipped.value
         for batch in batches:
-            firsts = []
+            firsts, needs = [], []
             for own in batch.column("low"):
                 own = own.values.to_numpy()
-                often = np.isin(own, shipped.value, assume_unique=True)
-                firsts.append(np.concatenate([own[~often], own[often]])[:len(own) // 4 + 1])
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in firsts])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(firsts))], ["doc_id", "hash"])
+                often = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
+                needs.append(len(own) // 8 + 1)
+                firsts.append(np.concatenate([own[~often], own[often]])[:len(own) // 4 + needs[-1]])
+            sizes = [len(x) for x in firsts]
+            columns = [np.repeat(batch.column("doc_id").to_numpy(), sizes), np.concatenate(firsts), np.repeat(np.array(needs, np.int32), sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "hash", "need"])
+
+    return sets.select("doc_id", "low").mapInArrow(run, "doc_id long, hash long, need int")
+
 
-    return sets.select("doc_id", "low").mapInArrow(run, "doc_id long, hash long")
+def connections(firsts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``a`` and ``b``: documents that may link, directly or by way of others, as their first shingles tell."""
+    heads = scratch.keep(firsts.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1"), "heads")
+    shared = firsts.join(heads, "hash")
+    over_frequent = shared.where(F.col("n") > RARE).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    pairs = (shared.where(F.col("n") <= RARE).groupBy("hash").agg(F.collect_list(F.struct("doc_id", "need")).alias("docs"))
+             .select("docs", F.explode("docs").alias("x")).select("x", F.explode("docs").alias("y")).where("x.doc_id > y.doc_id")
+             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("n"), F.min(F.least("x.need", "y.need")).alias("need")))
+    return over_frequent.union(pairs.where("n >= need").select("a", "b"))
 
 
 class Index:
@@ -238,9 +264,9 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     sets = scratch.keep(
         shingle_sets(texts_of(docs).join(open_, F.col("doc_id") == F.col("first"), "left_semi")).select("doc_id", "n", "low").dropDuplicates(["doc_id"]), "sets")
 
-    firsts = scratch.keep(first_quarter(*narrow(sets, scratch)), "firsts")
-    heads = scratch.keep(firsts.groupBy("hash").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "heads")
-    blocks = components(firsts.join(heads, "hash").select(F.col("doc_id").alias("a"), F.col("head").alias("b")), scratch, "blocks")
+    firsts = scratch.keep(first_shingles(*narrow(sets, scratch)), "firsts")
+    blocks = components(connections(firsts, scratch), scratch, "blocks")
+    scratch.drop("seen", "firsts", "heads")
 
     # A large block is cut into parts; every two parts meet in one task.
     member = blocks.select("component", F.col("node").alias("doc_id")).union(blocks.select("component", "component")).distinct()
@@ -251,6 +277,7 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "size", "doc_id", "low"))
     links = scratch.keep(placed.groupBy("component", "i", "j").applyInPandas(links_within, "a long, b long, n long"), "found")
+    scratch.drop("sets")
     joined = components(links.select("a", "b"), scratch, "links")
     linked = links.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("linked"))
 

@@ -83,6 +83,18 @@ def test_near_copies(spark, docs, none):
     assert near_copies.near_copies(none, scratch(spark, "near")).count() == 0
 
 
+def test_passages_in_common_do_not_join_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART", 4)  # a document of a larger block would be sent to several tasks
+    rows = []
+    for i in range(40):  # made up: pairs of near copies, each with a short passage of the next pair
+        words = [f"w{i}x{k}" for k in range(180)] + [f"p{i}x{k}" for k in range(12)] + [f"p{i + 1}x{k}" for k in range(12)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, "more"]))]
+    tables = scratch(spark, "near")
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), tables).collect()
+    assert {r.doc_id: (r.component_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(80)}
+    assert spark.read.parquet(f"{tables.folder}/found").count() == 80
+
+
 @pytest.mark.parametrize("part", [near_copies.PART, 7])
 def test_every_link_of_a_large_group_is_counted(spark, monkeypatch, part):
     monkeypatch.setattr(near_copies, "PART", part)
