@@ -257,7 +257,8 @@ def near_copies(docs: DataFrame, scratch: Scratch) -> DataFrame:
     same = ["n", "key", "check"]
     classes = scratch.keep(every.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "classes")
     # Shingles that one class alone has; the rest of the class's shingles may have partners.
-    lower = shingle_sets(docs, LOWER).select("key", F.explode("low").alias("hash"))
+    # Most occur once, so summing them up before the shuffle would only fill memory and spill.
+    lower = shingle_sets(docs, LOWER).select("key", F.explode("low").alias("hash")).repartition("hash")
     single = (lower.groupBy("hash").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
               .groupBy("key").agg(F.count("*").alias("single")))
     open_ = scratch.keep(classes.join(single, "key", "left").where("4 * coalesce(single, 0) <= n").select("first", "size"), "open")
