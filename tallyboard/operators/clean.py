@@ -10,8 +10,9 @@ column in a single pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,10 +57,8 @@ def infer_numeric(
     many are plain numbers once commas are removed; numeric if more than
     ``threshold`` of them.  ``""`` counts as a value; all-null columns are not numeric.
 
-    The values are unpivoted and ranked per column; the ``rank <= sample``
-    filter becomes a WindowGroupLimit that keeps only ``sample`` rows per column
-    in each map task, so the shuffle carries a few rows per column whatever the
-    table size.
+    Each column is read by itself for its first values, of which every task keeps
+    only ``sample``; the table is never sorted.
     """
     cols = candidate_columns(trimmed) if columns is None else columns
     order = order or SOURCE_ORDER
@@ -69,12 +68,13 @@ def infer_numeric(
         return names.select(
             "column", F.lit(0).alias("n_sampled"), F.lit(0).alias("n_numeric"), F.lit(False).alias("is_numeric")
         )
-    long = trimmed.select(*order, *[col_ref(c) for c in cols]).unpivot(order, cols, "column", "value")
-    w = Window.partitionBy("column").orderBy(*[F.col(o).asc() for o in order])
+    firsts = [
+        trimmed.select(*order, col_ref(c).alias("value")).filter(F.col("value").isNotNull())
+        .orderBy(*order).limit(sample).select(F.lit(c).alias("column"), "value")
+        for c in cols
+    ]
     sampled = (
-        long.filter(F.col("value").isNotNull())
-        .withColumn("_pos", F.row_number().over(w))
-        .filter(F.col("_pos") <= sample)
+        reduce(DataFrame.union, firsts)
         .groupBy("column")
         .agg(F.count("*").cast("int").alias("n_sampled"),
              F.count_if(looks_numeric("value")).cast("int").alias("n_numeric"))
@@ -98,9 +98,10 @@ class ColumnClass:
     n_parsed: int | None
 
 
-def column_stats(trimmed: DataFrame, cols: list[str]) -> dict[str, dict[str, int]]:
+def column_stats(trimmed: DataFrame, cols: list[str], numeric: set[str]) -> dict[str, dict[str, int]]:
     """One aggregate over all columns: non-empty values and how many parse as
-    date, money and number.  Returns a dict per column (collected: one row)."""
+    date, money and (in ``numeric`` columns) number.  Returns a dict per column
+    (collected: one row)."""
     if not cols:
         return {}
     aggs = []
@@ -114,7 +115,7 @@ def column_stats(trimmed: DataFrame, cols: list[str]) -> dict[str, dict[str, int
             F.count_if(filled).alias(f"v{i}"),
             F.count_if(date_hits).alias(f"d{i}"),
             F.count_if(money_hits).alias(f"m{i}"),
-            F.count_if(filled & looks_numeric(v)).alias(f"n{i}"),
+            F.count_if(filled & looks_numeric(v) if c in numeric else F.lit(False)).alias(f"n{i}"),
         ]
     row = trimmed.agg(*aggs).collect()[0]
     return {
@@ -135,8 +136,8 @@ def decide_classes(
     keyword-only classes.
     """
     cols = candidate_columns(trimmed)
-    stats = column_stats(trimmed, cols)
-    inferred = {r["column"]: r["is_numeric"] for r in infer_numeric(trimmed, cols, sample, threshold).collect()}
+    numeric = {r["column"] for r in infer_numeric(trimmed, cols, sample, threshold).collect() if r["is_numeric"]}
+    stats = column_stats(trimmed, cols, numeric)
     out = []
     for c in cols:
         s = stats[c]
@@ -148,7 +149,7 @@ def decide_classes(
             cls = "date"
         elif kw_money and s["money"] >= min_parse_ratio * n:
             cls = "money"
-        elif inferred.get(c, False):
+        elif c in numeric:
             cls = "number"
         elif kw_sector:
             cls = "sector"
@@ -201,22 +202,34 @@ def clean_table(raw: DataFrame, classes: list[ColumnClass] | None = None, **opti
     return raw.select(*out)
 
 
-def parse_failures(raw: DataFrame, classes: list[ColumnClass], key: str = "item_id") -> DataFrame:
-    """Rows whose non-empty text did not convert: (key, column, class, raw value)."""
+def clean_with_failures(raw: DataFrame, classes: list[ColumnClass]) -> DataFrame:
+    """The cleaned table and ``_failures``, the cells of each row whose non-empty text did not convert.
+
+    Every cell is converted once for both.  ``_failures`` is null for most rows
+    and holds null for the cells that did convert.
+    """
     conv = [k for k in classes if k.cls in CONVERTED_CLASSES]
     if not conv:
-        return raw.sparkSession.createDataFrame([], f"{key} bigint, column string, class string, raw string")
-    per_col = [
-        F.struct(F.lit(k.column).alias("column"), F.lit(k.cls).alias("class"),
-                 strip_ws(col_ref(k.column)).alias("raw"),
-                 convert(strip_ws(col_ref(k.column)), k.cls).isNull().alias("failed"))
-        for k in conv
+        return clean_table(raw, classes).withColumn("_failures", F.lit(None).cast("array<struct<column:string,class:string,raw:string>>"))
+    texts = F.struct(*[strip_ws(col_ref(k.column)).alias(f"t{i}") for i, k in enumerate(conv)])
+    cleaned = clean_table(raw.withColumn("_texts", texts), classes)
+    failed = [(F.col(f"_texts.t{i}") != "") & col_ref(k.column).isNull() for i, k in enumerate(conv)]
+    cells = [
+        F.when(bad, F.struct(F.lit(k.column).alias("column"), F.lit(k.cls).alias("class"), F.col(f"_texts.t{i}").alias("raw")))
+        for i, (k, bad) in enumerate(zip(conv, failed, strict=True))
     ]
-    return (
-        raw.select(F.col(key), F.explode(F.array(*per_col)).alias("c"))
-        .filter((F.col("c.raw") != "") & F.col("c.failed"))
-        .select(key, "c.column", "c.class", "c.raw")
-    )
+    return cleaned.withColumn("_failures", F.when(reduce(Column.__or__, failed), F.array(*cells))).drop("_texts")
+
+
+def failures_of(cleaned: DataFrame, key: str = "item_id") -> DataFrame:
+    """One row per failed cell of a table by ``clean_with_failures``: (key, column, class, raw value)."""
+    cells = cleaned.filter("_failures is not null").select(key, F.explode("_failures").alias("c"))
+    return cells.filter("c is not null").select(key, "c.column", "c.class", "c.raw")
+
+
+def parse_failures(raw: DataFrame, classes: list[ColumnClass], key: str = "item_id") -> DataFrame:
+    """Rows whose non-empty text did not convert: (key, column, class, raw value)."""
+    return failures_of(clean_with_failures(raw, classes), key)
 
 
 def unparsed_values_report(classes: list[ColumnClass], failures: DataFrame, source: str) -> DataFrame:

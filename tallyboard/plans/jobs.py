@@ -141,7 +141,7 @@ def normalize_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_job(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     p = prepare(spark, data_dir, source)
-    clean.parse_failures(p.current, p.classes).write.parquet(job_dir(spark, f"quarantine/parse_failures/{source}"))
+    p.failures.write.parquet(job_dir(spark, f"quarantine/parse_failures/{source}"))
     return p.clean
 
 

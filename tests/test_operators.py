@@ -182,3 +182,19 @@ def test_export_files_lacking_a_column_are_rejected(spark, sf001):
     assert read_export(spark, folder, "work_orders").count() == 5
     with pytest.raises(ExportSchemaError):
         read_export(spark, f"{folder}/bad", "work_orders")
+
+
+def test_failed_cells_come_with_the_cleaned_rows(spark):
+    df = board(spark, {"deal_value": ["10", " x ", " ", None], "close_date": ["TBD", "2026-03-05", "", "soon"]})
+    ks = [clean.ColumnClass("deal_value", "money", 2, 1), clean.ColumnClass("close_date", "date", 3, 1)]
+    both = clean.clean_with_failures(df, ks)
+    assert both.drop("_failures").collect() == clean.clean_table(df, ks).collect()
+    assert {tuple(r) for r in clean.failures_of(both).collect()} == {
+        (2, "deal_value", "money", "x"), (1, "close_date", "date", "TBD"), (4, "close_date", "date", "soon")}
+
+
+def test_first_values_are_found_without_ranking_the_table(spark):
+    df = board(spark, {"metric": ["1", None, "2"], "note": ["a", "b", "c"]})
+    found = clean.infer_numeric(df, ["metric", "note"])
+    assert {tuple(r) for r in found.collect()} == {("metric", 2, 2, True), ("note", 3, 0, False)}
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
