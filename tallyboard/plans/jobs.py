@@ -42,6 +42,10 @@ def _require(role: str, roles: dict[str, str | None]) -> str:
     return col
 
 
+def _role_columns(columns: list[str], *roles: str) -> list[str]:
+    return [_require(role, {role: bind_role(columns, role)}) for role in roles]
+
+
 def clean_deals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(spark, data_dir, "deals").clean
 
@@ -198,10 +202,7 @@ def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total deal value per normalised sector, largest first, from just these two columns of the exports."""
-    def two(columns: list[str]) -> list[str]:
-        return [_require(role, {role: bind_role(columns, role)}) for role in ("sector", "value")]
-
-    d = clean_columns(spark, data_dir, "deals", two)
+    d = clean_columns(spark, data_dir, "deals", lambda columns: _role_columns(columns, "sector", "value"))
     return metrics.revenue_by_sector(d, *d.columns[1:])
 
 
@@ -282,9 +283,9 @@ def active_work_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten clients with the most current work orders."""
-    w, r = _work(spark, data_dir)
-    return metrics.top_clients(w, _require("client", r))
+    """The ten clients with the most current work orders, from just the client column of the exports."""
+    w = clean_columns(spark, data_dir, "work_orders", lambda columns: _role_columns(columns, "client"))
+    return metrics.top_clients(w, w.columns[1])
 
 
 def active_work_summary(spark: SparkSession, data_dir: str) -> DataFrame:
