@@ -17,7 +17,7 @@ from tallyboard.operators import chances, clients, sales, states, workload
 from tallyboard.operators.clean import clean_table
 from tallyboard.operators.history import column_drift
 from tallyboard.plans import jobs
-from tallyboard.plans.prepared import EXPORT_TABLES, prepare, table_path
+from tallyboard.plans.prepared import EXPORT_TABLES, load_current, prepare, table_path
 from tallyboard.plans.report_jobs import user_questions
 from tallyboard.sources.exports import DEAL_COLUMNS, EXPORT_KEYS, read_export
 from tallyboard.sources.storage import input_dir, job_dir
@@ -29,7 +29,7 @@ def coerce_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value column of both boards as amounts, even where too few parse to call it a money column."""
     frames = []
     for source in jobs.SOURCES:
-        current = prepare(spark, data_dir, source).current
+        current = load_current(spark, data_dir, source)
         column = jobs.roles_of(current)["value"]
         frames.append(current.select(F.lit(source).alias("source"), "item_id", F.lit(column).alias("column"),
                                      parse_money(col_ref(column)).alias("value")))
