@@ -165,7 +165,7 @@ def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for source in SOURCES:
         p = prepare(spark, data_dir, source)
         quarantine = job_dir(spark, f"quarantine/parse_failures/{source}")
-        clean.parse_failures(p.current, p.classes).write.parquet(quarantine)
+        p.failures.write.parquet(quarantine)
         frames.append(clean.unparsed_values_report(p.classes, spark.read.parquet(quarantine), source))
     return _union(frames)
 
