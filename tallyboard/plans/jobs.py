@@ -255,9 +255,9 @@ def sector_stage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of deal value per sector."""
-    d, r = _deals(spark, data_dir)
-    return metrics.approx_value_quantiles(d, _require("sector", r), _require("value", r))
+    """Approximate quartiles of deal value per sector, from just these two columns of the exports."""
+    d = clean_columns(spark, data_dir, "deals", lambda columns: _role_columns(columns, "sector", "value"))
+    return metrics.approx_value_quantiles(d, *d.columns[1:])
 
 
 # ---------------------------------------------------------------- work-order metrics

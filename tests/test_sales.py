@@ -158,3 +158,28 @@ def test_dates_count_one_by_one_where_most_of_a_column_does_not_parse(spark, sf0
     assert sales_jobs.overdue_work_orders(spark, folder).agg(F.sum("n_overdue")).first()[0] > 0
     follow_up = sales_jobs.won_deal_follow_up(spark, folder)
     assert follow_up.filter("close_date IS NULL AND work_item_id IS NOT NULL").isEmpty() and not follow_up.filter("lag_days = 0").isEmpty()
+
+
+def test_jobs_of_one_or_two_columns_do_not_clean_whole_boards(spark, monkeypatch):
+    """Made-up boards of three items."""
+    import tempfile
+
+    from tallyboard.sources.exports import EXPORT_LAYOUTS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cells = {"client": "Acme", "customer": "Acme", "sector": "Oil", "deal_value": "10", "amount_due": "7"}
+    types = {"item_id": "bigint", "board_id": "bigint", "exported_at": "timestamp_ntz", "row_no": "int"}
+    for layout, name in (("deals", "deal_board"), ("work_orders", "work_order_board")):
+        columns = EXPORT_LAYOUTS[layout]
+        values = [F.col("id") if c in types and c != "exported_at" else F.lit("2026-03-05" if c == "exported_at" else cells.get(c)) for c in columns]
+        spark.range(3).select(*[v.cast(types.get(c, "string")).alias(c) for c, v in zip(columns, values, strict=True)]).write.parquet(f"{folder}/{name}.parquet")
+
+    def whole(*_):
+        raise AssertionError("the whole board was prepared")
+
+    monkeypatch.setattr(jobs, "prepare", whole)
+    monkeypatch.setattr(sales_jobs, "prepare", whole)
+    assert [tuple(r) for r in jobs.top_clients(spark, folder).collect()] == [("Acme", 3, 1)]
+    assert [r[0] for r in jobs.approx_value_quantiles(spark, folder).collect()] == ["Energy"]
+    assert sorted((r["source"], r["item_id"], int(r["value"])) for r in sales_jobs.coerce_measure(spark, folder).collect()) == [
+        *[("deals", i, 10) for i in range(3)], *[("work_orders", i, 7) for i in range(3)]]
