@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import as_col
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ISO_DATETIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?: ([0-9]{2}:[0-9]{2}:[0-9]{2})|T([0-9]{2}:[0-9]{2}:[0-9]{2})Z?)$"
-)
-_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_DASHED = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-_DOTTED = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?$"
+_NUMERIC = r"^[0-9]{1,2}([-/.])[0-9]{1,2}\1[0-9]{4}$"
 _DAY_MONTH_NAME = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"
 _MONTH_NAME_DAY = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
 
@@ -31,21 +25,18 @@ def parse_date(c: Column | str) -> Column:
     ``d/M/yyyy``; ``d-M-yyyy``; ``d.M.yyyy``; ``d MMM yyyy``; ``d MMMM yyyy``;
     ``MMM d, yyyy``; ``M/d/yyyy``.  Month names are English in any case, years
     have four digits, impossible dates fail.  A cheap shape test routes each
-    value to its candidate formats, so failing parses are rare and each value
-    costs one or two native parse attempts.
+    value to its candidate formats; numeric ones are put in ISO order and cast,
+    which costs a fraction of parsing by a pattern.
     """
     s = as_col(c)
-    day = F.try_to_date(F.regexp_extract(s, _ISO_DATETIME, 1), "yyyy-M-d").cast("timestamp_ntz")
-    hms = F.split(F.concat(F.regexp_extract(s, _ISO_DATETIME, 2), F.regexp_extract(s, _ISO_DATETIME, 3)), ":")
-    h, m, sec = (hms.getItem(i).cast("int") for i in range(3))
-    valid_time = (h < 24) & (m < 60) & (sec < 60)
-    iso_dt = F.when(valid_time, day + F.make_dt_interval(F.lit(0), h, m, sec))
+    part = F.split(s, "[-/.]")
+
+    def numeric(day: int, month: int) -> Column:
+        return F.concat_ws("-", part[2], part[month], part[day]).try_cast("date")
+
     as_date = (
-        F.when(s.rlike(_ISO_DATE), _date(s, "yyyy-M-d"))
-        .when(s.rlike(_SLASHED), _date(s, "d/M/yyyy", "M/d/yyyy"))
-        .when(s.rlike(_DASHED), _date(s, "d-M-yyyy"))
-        .when(s.rlike(_DOTTED), _date(s, "d.M.yyyy"))
+        F.when(s.rlike(_NUMERIC), F.coalesce(numeric(0, 1), F.when(s.contains("/"), numeric(1, 0))))
         .when(s.rlike(_DAY_MONTH_NAME), _date(s, "d MMM yyyy", "d MMMM yyyy"))
         .when(s.rlike(_MONTH_NAME_DAY), _date(s, "MMM d, yyyy"))
     )
-    return F.when(s.rlike(_ISO_DATETIME), iso_dt).otherwise(as_date.cast("timestamp_ntz"))
+    return F.when(s.rlike(_ISO), F.rtrim(s, F.lit("Z")).try_cast("timestamp_ntz")).otherwise(as_date.cast("timestamp_ntz"))
