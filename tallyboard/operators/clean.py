@@ -51,14 +51,15 @@ def candidate_columns(df: DataFrame) -> list[str]:
 
 def infer_numeric(
     trimmed: DataFrame, columns: list[str] | None = None, sample: int = 20, threshold: float = 0.6,
-    order: list[str] | None = None,
+    order: list[str] | None = None, head: DataFrame | None = None,
 ) -> DataFrame:
     """Per column: of its first ``sample`` non-null values in source order, how
     many are plain numbers once commas are removed; numeric if more than
     ``threshold`` of them.  ``""`` counts as a value; all-null columns are not numeric.
 
     Each column is read by itself for its first values, of which every task keeps
-    only ``sample``; the table is never sorted.
+    only ``sample``; the table is never sorted.  ``head``, the table's first rows in
+    that order, spares this for every column that has enough values there.
     """
     cols = candidate_columns(trimmed) if columns is None else columns
     order = order or SOURCE_ORDER
@@ -68,10 +69,11 @@ def infer_numeric(
         return names.select(
             "column", F.lit(0).alias("n_sampled"), F.lit(0).alias("n_numeric"), F.lit(False).alias("is_numeric")
         )
+    in_head = head.agg(*[F.count(col_ref(c)) for c in cols]).first() if head is not None else [0] * len(cols)
     firsts = [
-        trimmed.select(*order, col_ref(c).alias("value")).filter(F.col("value").isNotNull())
+        (head if n >= sample else trimmed).select(*order, col_ref(c).alias("value")).filter(F.col("value").isNotNull())
         .orderBy(*order).limit(sample).select(F.lit(c).alias("column"), "value")
-        for c in cols
+        for c, n in zip(cols, in_head, strict=True)
     ]
     sampled = (
         reduce(DataFrame.union, firsts)
@@ -221,6 +223,41 @@ def clean_with_failures(raw: DataFrame, classes: list[ColumnClass]) -> DataFrame
     return cleaned.withColumn("_failures", F.when(reduce(Column.__or__, failed), F.array(*cells))).drop("_texts")
 
 
+def likely_classes(trimmed: DataFrame, head: DataFrame, min_parse_ratio: float = 0.5) -> tuple[list[ColumnClass], set[str]]:
+    """The class of each candidate column without parsing all of it, and the columns for which ``counted`` must confirm it.
+
+    ``head`` holds the first rows in source order.  Where they suggest the class
+    that the title asks for first, the cleaned column itself will tell; any other
+    column with a date or money title is decided here from all its values.
+    """
+    cols = candidate_columns(trimmed)
+    wanted = {c: "date" if title_matches(c, DATE_KEYWORDS) else "money" for c in cols if title_matches(c, DATE_KEYWORDS + MONEY_KEYWORDS)}
+    seen = column_stats(head, list(wanted), set())
+    doubtful = [c for c, cls in wanted.items() if seen[c][cls] < min_parse_ratio * seen[c]["values"]]
+    found = {c: cls for c, cls in wanted.items() if c not in doubtful}
+    keys = [c for c in trimmed.columns if c in EXPORT_KEYS]
+    if doubtful:
+        found |= {k.column: k.cls for k in decide_classes(trimmed.select(*keys, *map(col_ref, doubtful)), min_parse_ratio)}
+    rest = [c for c in cols if c not in wanted]
+    numeric = {r["column"] for r in infer_numeric(trimmed, rest, head=head).collect() if r["is_numeric"]}
+    for c in rest:
+        found[c] = "number" if c in numeric else "sector" if title_matches(c, SECTOR_KEYWORDS) else "text"
+    return [ColumnClass(c, found[c], 0, None) for c in cols], set(wanted) - set(doubtful)
+
+
+def counted(cleaned: DataFrame, classes: list[ColumnClass]) -> list[ColumnClass]:
+    """The classes with their numbers of non-empty and parsed values, from a table by ``clean_with_failures``."""
+    if not classes:
+        return []
+    conv = [k.column for k in classes if k.cls in CONVERTED_CLASSES]
+    aggs = []
+    for k in classes:
+        v = col_ref(k.column)
+        aggs += [F.count(v), F.count(F.get("_failures", F.lit(conv.index(k.column))))] if k.column in conv else [F.count_if(v != ""), F.lit(0)]
+    row = cleaned.agg(*[a.alias(f"n{i}") for i, a in enumerate(aggs)]).first()
+    return [ColumnClass(k.column, k.cls, row[2 * i] + row[2 * i + 1], row[2 * i] if k.column in conv else None) for i, k in enumerate(classes)]
+
+
 def failures_of(cleaned: DataFrame, key: str = "item_id") -> DataFrame:
     """One row per failed cell of a table by ``clean_with_failures``: (key, column, class, raw value)."""
     cells = cleaned.filter("_failures is not null").select(key, F.explode("_failures").alias("c"))
