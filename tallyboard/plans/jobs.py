@@ -231,9 +231,10 @@ def top_sector_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most valuable current deals."""
-    d, r = _deals(spark, data_dir)
-    return metrics.top_deals(d, _require("value", r))
+    """The ten most valuable current deals, from just the columns that the list shows."""
+    shown = ["item_name", "client", "sector", "deal_stage"]
+    d = clean_columns(spark, data_dir, "deals", lambda columns: list(dict.fromkeys([*shown, *_role_columns(columns, "value")])), ("item_id", "board_id"))
+    return metrics.top_deals(d, d.columns[-1])
 
 
 def revenue_by_period(spark: SparkSession, data_dir: str, grain: str = "month", by: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tallyboard.operators import clean
-from tallyboard.plans import prepared
+from tallyboard.plans import jobs, prepared
 from tallyboard.sources.exports import DEAL_COLUMNS
 
 
@@ -51,3 +51,14 @@ def test_first_rows_that_are_unlike_the_others(spark, tmp_path, parsed_columns,
     assert board.classes == clean.decide_classes(board.trimmed)
     assert {k.column: k.cls for k in board.classes}["close_date"] == "text"
     assert [r[0] for r in board.clean.orderBy("item_id").select("close_date").collect()] == ["01/02/2025", "2025-02-03", *["later"] * 4]
+
+
+def whole_board(*args):
+    raise AssertionError("the whole board was cleaned")
+
+
+def test_top_deals_leave_other_columns_alone(spark, tmp_path, monkeypatch):
+    write_deals(spark, tmp_path, DEALS)
+    monkeypatch.setattr(jobs, "prepare", whole_board)
+    assert [(r["rank"], r.item_id, r.value) for r in jobs.top_deals(spark, str(tmp_path)).orderBy("rank").collect()] == [
+        (1, 1, 150000.0), (2, 2, 20.0), (3, 5, 7.0)]
