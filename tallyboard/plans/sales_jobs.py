@@ -17,7 +17,7 @@ from tallyboard.operators import chances, clients, sales, states, workload
 from tallyboard.operators.clean import clean_table
 from tallyboard.operators.history import column_drift
 from tallyboard.plans import jobs
-from tallyboard.plans.prepared import EXPORT_TABLES, load_current, prepare, table_path
+from tallyboard.plans.prepared import EXPORT_TABLES, clean_columns, load_current, prepare, table_path
 from tallyboard.plans.report_jobs import user_questions
 from tallyboard.sources.exports import DEAL_COLUMNS, EXPORT_KEYS, read_export
 from tallyboard.sources.storage import input_dir, job_dir
@@ -127,7 +127,8 @@ def deal_win_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The measured error is logged and written beside the scores.
     """
-    deals, folder = jobs.clean_deals_table(spark, data_dir), job_dir(spark, "deal_win_scores")
+    deals = clean_columns(spark, data_dir, "deals", lambda columns: ["owner", "sector", "deal_stage", "deal_value"])
+    folder = job_dir(spark, "deal_win_scores")
     found = chances.win_scores(deals)
     found.write.parquet(f"{folder}/scores")
     found = spark.read.schema(found.schema).parquet(f"{folder}/scores")

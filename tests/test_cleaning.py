@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tallyboard.operators import clean
-from tallyboard.plans import jobs, prepared
+from tallyboard.plans import jobs, prepared, sales_jobs
 from tallyboard.sources.exports import DEAL_COLUMNS
 
 
@@ -62,3 +62,9 @@ def test_top_deals_leave_other_columns_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "prepare", whole_board)
     assert [(r["rank"], r.item_id, r.value) for r in jobs.top_deals(spark, str(tmp_path)).orderBy("rank").collect()] == [
         (1, 1, 150000.0), (2, 2, 20.0), (3, 5, 7.0)]
+
+
+def test_win_scores_leave_other_columns_alone(spark, tmp_path, monkeypatch):
+    write_deals(spark, tmp_path, DEALS)
+    monkeypatch.setattr(jobs, "prepare", whole_board)
+    assert {(r.item_id, r.kind) for r in sales_jobs.deal_win_scores(spark, str(tmp_path)).collect()} == {(2, "open"), (4, "open"), (5, "held out")}
