@@ -310,12 +310,12 @@ def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- both boards
 
 def cross_board_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per client: deals and value beside work orders and active ones."""
-    d, rd = _deals(spark, data_dir)
-    w, rw = _work(spark, data_dir)
+    """Per client: deals and value beside work orders and active ones, from just these columns of the exports."""
+    d = clean_columns(spark, data_dir, "deals", lambda columns: _role_columns(columns, "client", "value"))
+    w = clean_columns(spark, data_dir, "work_orders", lambda columns: _role_columns(columns, "client", "status"))
+    (client, value), (customer, status) = d.columns[1:], w.columns[1:]
     return metrics.cross_board_summary(
-        d, w, metrics.client_key(col_ref(_require("client", rd))), metrics.client_key(col_ref(_require("client", rw))),
-        "client_key", _require("value", rd), _require("status", rw))
+        d, w, metrics.client_key(col_ref(client)), metrics.client_key(col_ref(customer)), "client_key", value, status)
 
 
 def sector_cross_board_summary(spark: SparkSession, data_dir: str) -> DataFrame:

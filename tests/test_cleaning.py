@@ -6,7 +6,7 @@ import pytest
 
 from tallyboard.operators import clean
 from tallyboard.plans import jobs, prepared, sales_jobs
-from tallyboard.sources.exports import DEAL_COLUMNS
+from tallyboard.sources.exports import DEAL_COLUMNS, WORK_ORDER_COLUMNS
 
 
 def write_deals(spark, folder, rows):
@@ -68,3 +68,13 @@ def test_win_scores_leave_other_columns_alone(spark, tmp_path, monkeypatch):
     write_deals(spark, tmp_path, DEALS)
     monkeypatch.setattr(jobs, "prepare", whole_board)
     assert {(r.item_id, r.kind) for r in sales_jobs.deal_win_scores(spark, str(tmp_path)).collect()} == {(2, "open"), (4, "open"), (5, "held out")}
+
+
+def test_client_matches_leave_other_columns_alone(spark, tmp_path, monkeypatch):
+    write_deals(spark, tmp_path, DEALS)
+    # One made-up work order; every text is the client's name.
+    types = ["item_id long", "board_id long", "exported_at timestamp_ntz", "row_no int", *[f"{c} string" for c in WORK_ORDER_COLUMNS[4:]]]
+    work = spark.createDataFrame([(9, 2, dt.datetime(2026, 1, 1), 1, *["ACME"] * (len(types) - 4))], ", ".join(types))
+    work.write.parquet(f"{tmp_path}/work_order_board.parquet")
+    monkeypatch.setattr(jobs, "prepare", whole_board)
+    assert [tuple(r) for r in sales_jobs.client_matches(spark, str(tmp_path)).collect()] == [("acme", "acme", 5, 1)]
