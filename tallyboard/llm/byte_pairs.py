@@ -19,11 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.tables import texts_of
-from tallyboard.llm.vocabulary import REMEMBERED, SPACE, WordEncoder, read_file
+from tallyboard.llm.vocabulary import PATTERN, REMEMBERED, WordEncoder, read_file
 
-#: How text is split before merging: contractions, letters, numbers, other signs, white space.
-PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
-           rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NONE = 1 << 40
 
 

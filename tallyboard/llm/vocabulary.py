@@ -2,7 +2,9 @@
 
 A space always ends a pre-token of the supported files, so the words between
 spaces can be encoded apart.  Prose repeats its words: each distinct word is
-encoded once by the library and looked up afterwards.
+encoded once and looked up afterwards.  A new word of Latin script is split by
+the file's own pattern, and the library's model merges only the parts that are
+new as well; ``word`` and ``word,`` share one.
 """
 
 from __future__ import annotations
@@ -10,16 +12,24 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 #: Words remembered by one Python worker; the memory is emptied beyond it, which costs time only.
 REMEMBERED = 900_000
+#: The same for words, and for parts of words, by tokenizer files, where a forgotten word is quickly encoded again.
+WORDS = 250_000
 
 #: White space as the tokenizer files' patterns define it (Unicode White_Space).
 SPACE = r"\t-\r \x85\xa0  -     　"
 
+#: How byte-level files split text before merging: contractions, letters, numbers, other signs, white space.
+PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
+           rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -30,24 +40,75 @@ def read_file(path: str) -> str:
         return f.read()
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in the vocabulary of a byte-level file."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+def splitter(definition: dict) -> Callable[[str], list[str]] | None:
+    """How a tokenizer file splits text of Latin script before merging; None if it does so in a way not known here."""
+    import regex
+
+    normalizer, splits = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
+    if normalizer is None and splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]:
+        return regex.compile(PATTERN).findall
+    steps = [{k: v for k, v in step.items() if k != "trim_offsets"} for step in splits.get("pretokenizers", [])]
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    if (normalizer == {"type": "Sequence", "normalizers": [{"type": "NFC"}, spaces, {"type": "Lowercase"}]} and len(steps) == 2
+            and steps[0]["type"] == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and "Regex" in steps[0]["pattern"]
+            and steps[1] == {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}):
+        parts = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        return lambda text: parts(text.lower())
+    return None
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes."""
 
     #: A space with white space on both sides belongs to a longer run, which some files encode as one token.
     RUN = re.compile(f"[{SPACE}] (?:[{SPACE}]|\\Z)")
+    #: Words whose characters never combine and have one lower-case form, whatever the neighbours.
+    PLAIN = re.compile("[\t\n\r!-~\xa1-\u012f\u0131-\u017f\u2010-\u2027]+")
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        fields = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t["content"] for t in json.loads(definition).get("added_tokens") or []]
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [t["content"] for t in fields.get("added_tokens") or []]
+        self.split, self.letters = splitter(fields), byte_letters()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _part(self, part: str) -> bytes:
+        """Ids of a part that the file's pattern never splits."""
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > WORDS:
+                self.parts.clear()
+            own = [t.id for t in self.merge(part.encode().decode("latin-1").translate(self.letters))]
+            ids = self.parts[part] = struct.pack(f"<{len(own)}I", *own)
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each with the space before it."""
+        other = []
+        for word in words:
+            if self.split and self.PLAIN.fullmatch(word):
+                self.known[word] = b"".join(map(self._part, self.split(" " + word)))
+            else:
+                other.append(word)
+        for i in range(0, len(other), 1000):
+            self.known.update(zip(other[i:i + 1000], self._encode([" " + w for w in other[i:i + 1000]]), strict=True))
+
     def ids(self, text: str) -> bytes:
         if self.RUN.search(text) or any(s in text for s in self.special):
             return self._encode([text])[0]
@@ -57,12 +118,12 @@ class WordEncoder:
         try:
             rest = b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(known) > REMEMBERED:
+            if len(known) > WORDS:
                 known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            for i in range(0, len(new), 1000):
-                known.update(zip(new[i:i + 1000], self._encode([" " + w for w in new[i:i + 1000]]), strict=True))
+            self._learn([w for w in dict.fromkeys(words) if w not in known])
             rest = b"".join(map(known.__getitem__, words))
+        if self.split and self.PLAIN.fullmatch(first):
+            return b"".join(map(self._part, self.split(first))) + rest
         return self._encode([first])[0] + rest if first else rest
 
 
