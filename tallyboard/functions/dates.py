@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.text import as_col
 
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z?)?$"
-_NUMERIC = r"^[0-9]{1,2}([-/.])[0-9]{1,2}\1[0-9]{4}$"
+_NUMERIC = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})\z"
 _DAY_MONTH_NAME = r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$"
 _MONTH_NAME_DAY = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
 
@@ -29,13 +29,12 @@ def parse_date(c: Column | str) -> Column:
     which costs a fraction of parsing by a pattern.
     """
     s = as_col(c)
-    part = F.split(s, "[-/.]")
 
-    def numeric(day: int, month: int) -> Column:
-        return F.concat_ws("-", part[2], part[month], part[day]).try_cast("date")
+    def numeric(iso: str) -> Column:
+        return F.regexp_replace(s, _NUMERIC, iso).try_cast("date")
 
     as_date = (
-        F.when(s.rlike(_NUMERIC), F.coalesce(numeric(0, 1), F.when(s.contains("/"), numeric(1, 0))))
+        F.when(s.rlike(_NUMERIC), F.coalesce(numeric("$4-$3-$1"), F.when(s.contains("/"), numeric("$4-$1-$3"))))
         .when(s.rlike(_DAY_MONTH_NAME), _date(s, "d MMM yyyy", "d MMMM yyyy"))
         .when(s.rlike(_MONTH_NAME_DAY), _date(s, "MMM d, yyyy"))
     )

@@ -43,4 +43,5 @@ def parse_money(c: Column | str, literal: bool = False) -> Column:
     unit_exp = F.when(unit.startswith("l"), F.lit(5)).when(unit.startswith("c"), F.lit(7)).otherwise(F.lit(0))
     exp = F.when(exp_txt == "", F.lit(0)).otherwise(exp_txt.try_cast("int")) + unit_exp
     sci = F.concat(mantissa, F.lit("e"), exp.cast("string"))
-    return F.when(mantissa != "", sci.try_cast(MONEY_TYPE))
+    # Most amounts have no unit; they are cast as they are.
+    return F.when(s.rlike(_PLAIN_NUMBER_RE), s.try_cast(MONEY_TYPE)).when(mantissa != "", sci.try_cast(MONEY_TYPE))

@@ -34,6 +34,15 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
+def strip_cell(cell: Column) -> Column:
+    """``strip_ws`` of a cell that is cheap to read, faster where most cells have nothing to strip.
+
+    A cell that begins and ends with printable ASCII is taken as it is.
+    """
+    ends = [F.ascii(c).between(0x21, 0x7E) for c in (cell, F.substring(cell, -1, 1))]
+    return F.when(ends[0] & ends[1], cell).otherwise(strip_ws(cell))
+
+
 def remove_chars(c: Column | str, chars: str) -> Column:
     """Delete every occurrence of the given characters (native ``translate``)."""
     return F.translate(as_col(c), chars, "")

@@ -9,6 +9,7 @@ column in a single pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,7 @@ from tallyboard.functions.keywords import DATE_KEYWORDS, MONEY_KEYWORDS, SECTOR_
 from tallyboard.functions.money import parse_money
 from tallyboard.functions.numbers import looks_numeric, parse_number
 from tallyboard.functions.sectors import normalize_sector
-from tallyboard.functions.text import col_ref, strip_ws
+from tallyboard.functions.text import col_ref, strip_cell, strip_ws
 from tallyboard.sources.exports import EXPORT_KEYS
 
 # Columns that keep their text and are never classified.
@@ -191,17 +192,35 @@ def clean_table(raw: DataFrame, classes: list[ColumnClass] | None = None, **opti
     cleaning a cleaned table changes nothing.
     """
     trimmed = trim_text(raw)
-    decided = {k.column: k.cls for k in (classes if classes is not None else decide_classes(trimmed, **options))}
-    strings = set(string_columns(raw))
-    out = []
-    for c in raw.columns:
-        v = col_ref(c)
-        if c in strings:
-            text = F.when(v == "", F.lit(None).cast("string")).otherwise(strip_ws(v))
-            out.append(convert(text, decided.get(c, "text")).alias(c))
-        else:
-            out.append(v)
-    return raw.select(*out)
+    decided = classes if classes is not None else decide_classes(trimmed, **options)
+    cells, _, cleaned = _converted(raw, decided)
+    return cells.select(*cleaned)
+
+
+def _conversion(cls: str) -> Callable[[Column], Column]:
+    return lambda text: convert(text, cls)
+
+
+def _converted(raw: DataFrame, classes: list[ColumnClass]) -> tuple[DataFrame, dict[str, Column], list[Column]]:
+    """A table of converted cells, and what to select from it: the trimmed text of each text column, and the cleaned columns.
+
+    All cells of a class go through one expression, as an array.  An expression for
+    each column would make generated code that the JVM finds too long to compile.
+    """
+    strings, decided = string_columns(raw), {k.column: k.cls for k in classes}
+    if not strings:
+        return raw, {}, [col_ref(c) for c in raw.columns]
+    texts = F.transform(F.array(*map(col_ref, strings)), lambda v: F.when(v != "", strip_cell(v)))
+    kept = [col_ref(c) for c in raw.columns if c not in strings]
+    text = {c: F.get("_texts", F.lit(i)) for i, c in enumerate(strings)}
+    cleaned, arrays = dict(text), []
+    for cls in (*CONVERTED_CLASSES, "sector"):
+        own = [c for c in strings if decided.get(c) == cls]
+        if own:
+            arrays.append(F.transform(F.array(*[text[c] for c in own]), _conversion(cls)).alias(f"_{cls}"))
+            cleaned |= {c: F.get(f"_{cls}", F.lit(i)) for i, c in enumerate(own)}
+    cells = raw.select(*kept, texts.alias("_texts")).select(*kept, "_texts", *arrays)
+    return cells, text, [cleaned[c].alias(c) if c in cleaned else col_ref(c) for c in raw.columns]
 
 
 def clean_with_failures(raw: DataFrame, classes: list[ColumnClass]) -> DataFrame:
@@ -213,14 +232,14 @@ def clean_with_failures(raw: DataFrame, classes: list[ColumnClass]) -> DataFrame
     conv = [k for k in classes if k.cls in CONVERTED_CLASSES]
     if not conv:
         return clean_table(raw, classes).withColumn("_failures", F.lit(None).cast("array<struct<column:string,class:string,raw:string>>"))
-    texts = F.struct(*[strip_ws(col_ref(k.column)).alias(f"t{i}") for i, k in enumerate(conv)])
-    cleaned = clean_table(raw.withColumn("_texts", texts), classes)
-    failed = [(F.col(f"_texts.t{i}") != "") & col_ref(k.column).isNull() for i, k in enumerate(conv)]
-    cells = [
-        F.when(bad, F.struct(F.lit(k.column).alias("column"), F.lit(k.cls).alias("class"), F.col(f"_texts.t{i}").alias("raw")))
-        for i, (k, bad) in enumerate(zip(conv, failed, strict=True))
+    cells, text, cleaned = _converted(raw, classes)
+    value = dict(zip(raw.columns, cleaned, strict=True))
+    failed = [(text[k.column] != "") & value[k.column].isNull() for k in conv]
+    listed = [
+        F.when(bad, F.struct(F.lit(k.column).alias("column"), F.lit(k.cls).alias("class"), text[k.column].alias("raw")))
+        for k, bad in zip(conv, failed, strict=True)
     ]
-    return cleaned.withColumn("_failures", F.when(reduce(Column.__or__, failed), F.array(*cells))).drop("_texts")
+    return cells.select(*cleaned, F.when(reduce(Column.__or__, failed), F.array(*listed)).alias("_failures"))
 
 
 def likely_classes(trimmed: DataFrame, head: DataFrame, min_parse_ratio: float = 0.5) -> tuple[list[ColumnClass], set[str]]:

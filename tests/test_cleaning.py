@@ -1,8 +1,10 @@
 """Preparing boards: each text is parsed once, and jobs over few columns leave the others alone."""
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyboard.operators import clean
 from tallyboard.plans import jobs, prepared, sales_jobs
@@ -78,3 +80,15 @@ def test_client_matches_leave_other_columns_alone(spark, tmp_path, monkeypatch):
     work.write.parquet(f"{tmp_path}/work_order_board.parquet")
     monkeypatch.setattr(jobs, "prepare", whole_board)
     assert [tuple(r) for r in sales_jobs.client_matches(spark, str(tmp_path)).collect()] == [("acme", "acme", 5, 1)]
+
+
+def test_generated_code_for_cleaning_stays_short_enough_to_compile(spark, capsys):
+    # The JVM never compiles a method of more than 8000 bytes of bytecode; it interprets each row instead.
+    classes = {"start_date": "date", "end_date": "date", "amount_due": "money", "cost": "money", "hours": "number"}
+    board = spark.createDataFrame([(i,) for i in range(3)], "item_id long").select(
+        "item_id", *[F.lit(" 1,200 ").alias(c) for c in WORK_ORDER_COLUMNS[4:]]).localCheckpoint()
+    cleaned = clean.clean_with_failures(board, [clean.ColumnClass(c, classes.get(c, "text"), 0, None) for c in WORK_ORDER_COLUMNS[6:]])
+    cleaned.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+    assert [(r.cost, r.hours, r.customer, r.start_date) for r in cleaned.collect()] == [(1200, 1200.0, "1,200", None)] * 3
