@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.tables import texts_of
+from tallyboard.llm.vocabulary import forget_words
 
 #: Words that name groups of people; each row lists words that can stand for one another.
 IDENTITY_TERMS = (
@@ -145,6 +146,7 @@ def add_scores(docs: DataFrame, model: Model) -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         scorer = Scorer(shipped.value)
         for batch in batches:
             text = batch.column(names.index("text"))
